@@ -120,4 +120,4 @@ def duckdb_words(text_sql: str, on: str = "space") -> str:
     split = "' '" if on == "space" else f"'[{DUCKDB_WHITESPACE_CHARS}]+'"
     stripped = f"lower(regexp_replace({text_sql}, '[^a-zA-Z{keep}]', '', 'g'))"
     return (f"list_filter(coalesce(regexp_split_to_array({stripped}, {split}), []::VARCHAR[]), "
-            f"x -> x <> '' AND NOT list_contains({stop_words_sql_list()}, x))")
+            f"lambda x: x <> '' AND NOT list_contains({stop_words_sql_list()}, x))")
