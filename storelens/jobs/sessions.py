@@ -141,3 +141,7 @@ def approx_session_length_quantiles(spark, data_dir):
 
 def approx_top_clicked_items(spark, data_dir):
     return S.approx_top_clicked_items(spark, clicks(spark, data_dir))
+
+
+def item_rank(spark, data_dir):
+    return S.item_rank(clicks(spark, data_dir))

@@ -1,9 +1,10 @@
 """Iterative graph operators on edge DataFrames: connected components and random-surfer rank.
 
 Each iteration is a join plus an aggregation; the driver only receives one or two numbers per
-iteration (how many labels changed, the largest change).  Iteration results are persisted and
-every few iterations written with ``checkpoint()`` to the session's checkpoint folder, so the
-plan does not grow with the iteration count and a lost executor recomputes at most a few steps.
+iteration (how many labels changed, the largest change).  Every iteration's result is written
+with ``checkpoint()`` to the session's checkpoint folder: the next iteration refers to the
+previous result several times, so without the cut the logical plan would grow exponentially,
+and a lost executor never has to recompute more than one step.
 """
 
 from __future__ import annotations
@@ -15,14 +16,16 @@ from pyspark.sql import functions as F
 from storelens.session import checkpoint_root
 
 
-def _cut(df: DataFrame, step: int, every: int) -> DataFrame:
-    if step % every == 0:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once (cached, so the checkpoint write does not recompute it) and
+    return it read back from the reliable checkpoint folder."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = df.checkpoint(eager=True)
+    df.unpersist()
+    return cut
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """``id, component`` where component is the smallest id of the node's connected component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src, dst`` (direction ignored).  Each round
@@ -33,7 +36,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     checkpoint_root(spark)
     und = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .distinct().persist(StorageLevel.MEMORY_AND_DISK))
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    labels = _cut(nodes.select("id", F.col("id").alias("label")))
     for step in range(1, max_iter + 1):
         nbr = (und.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
                .groupBy("src").agg(F.min("nl").alias("nl")))
@@ -42,10 +45,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         hop = prop.select(F.col("id").alias("label"), F.col("label").alias("ll"))
         new = (prop.join(hop, "label", "left")
                .select("id", F.least("label", F.coalesce("ll", "label")).alias("label"),))
-        new = _cut(new, step, checkpoint_every)
+        new = _cut(new)
         changed = (new.join(labels.select("id", F.col("label").alias("old")), "id")
                    .where(F.col("label") < F.col("old")).count())
-        labels.unpersist()
         labels = new
         if changed == 0:
             break
@@ -53,8 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     return labels.select("id", F.col("label").alias("component"))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 300,
-              checkpoint_every: int = 10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 300) -> DataFrame:
     """``id, rank``: the stationary random-surfer vector over weighted directed edges.
 
     ``edges`` has ``src, dst, weight``.  Nodes are the ends of edges; a node without out-edges
@@ -64,16 +65,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_it
     spark = edges.sparkSession
     checkpoint_root(spark)
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    trans = (edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-             .checkpoint(eager=True))
-    nodes = (edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
-             .distinct().join(out.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
-             .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-             .checkpoint(eager=True))
+    trans = _cut(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
+    nodes = _cut(edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+                 .distinct().join(out.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
+                 .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id string, rank double")
-    ranks = nodes.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    ranks = nodes.select("id", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for step in range(1, max_iter + 1):
         contrib = (trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
@@ -83,10 +82,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_it
                .join(contrib.withColumnRenamed("dst", "id"), "id", "left")
                .select("id", "dangling", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = _cut(new, step, checkpoint_every)
+        new = _cut(new)
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
                         F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
-        ranks.unpersist()
         ranks = new.select("id", "dangling", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:

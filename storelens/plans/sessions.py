@@ -442,3 +442,11 @@ SELECT file, count(*) AS lines, count(*) FILTER (WHERE NOT valid) AS invalid,
        count(*) FILTER (WHERE valid AND CAST(ts AS DATE) < file_day) AS late,
        count(*) FILTER (WHERE len(f) >= 3 AND replace(f[3], ' ', '') = '') AS empty_item
 FROM v GROUP BY file"""
+
+
+def item_rank(clicks: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
+    """Random-surfer rank of items over the item-to-item transition graph (weights = counts)."""
+    from storelens.operators.graph import page_rank
+    edges = next_item_transitions(clicks).select(F.col("from_item").alias("src"), F.col("to_item").alias("dst"),
+                                                  F.col("transitions").cast("double").alias("weight"))
+    return page_rank(edges, damping=damping, tol=tol).select(F.col("id").alias("item_id"), "rank")
