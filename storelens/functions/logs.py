@@ -79,3 +79,18 @@ def utc_week_start(ts) -> Column:
 def epoch_seconds_date(seconds) -> Column:
     """UTC date of a count of seconds since 1970."""
     return F.date_from_unix_date(F.floor(_as_col(seconds) / F.lit(86_400)).cast("int"))
+
+
+def as_utc_instant(df, column: str):
+    """``df`` with ``column`` as a TIMESTAMP instant.
+
+    A TIMESTAMP_NTZ column holds UTC wall-clock time; it is shifted to the session time zone's
+    wall clock and then read in that zone, which gives the right instant whatever the session
+    time zone is.  TIMESTAMP columns are returned unchanged.
+    """
+    from pyspark.sql.types import TimestampNTZType
+    if not isinstance(df.schema[column].dataType, TimestampNTZType):
+        return df
+    session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    shifted = F.convert_timezone(F.lit("UTC"), F.lit(session_tz), F.col(column))
+    return df.withColumn(column, shifted.cast("timestamp"))

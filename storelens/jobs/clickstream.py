@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storelens.plans import clickstream as P
 from storelens.session import new_work_dir
 from storelens.sinks.files import write_key_values
-from storelens.sources.logs import read_counts, read_event_log
+from storelens.sources.logs import read_counts, read_event_log, read_key_values
 from storelens.sources.tables import read_table
 
 
@@ -96,5 +96,4 @@ def run_success_rate_chain(spark: SparkSession, click_lines: DataFrame, buy_line
                                             buy_back.where(F.col("reason").isNull()))
     top_out = os.path.join(work_dir, "top")
     write_key_values(top, top_out, ["item_id", "success_rate"], [F.desc("success_rate"), F.asc("item_id")])
-    back = spark.read.csv(top_out, sep="\t", schema="item_id STRING, success_rate DOUBLE")
-    return back
+    return read_key_values(spark, top_out, "item_id", "success_rate", "double")

@@ -36,3 +36,13 @@ def parse_count_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read a count file written by a counting job: ``key``, ``n``, ``reason``, ``line``."""
     return parse_count_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+
+
+def read_key_values(spark: SparkSession, path: str, key: str = "key", value: str = "n",
+                    value_type: str = "bigint") -> DataFrame:
+    """Read a ``key<TAB>value`` file exactly: the key is everything before the last tab
+    (empty keys stay ''), the value is cast to ``value_type``."""
+    lines = spark.read.text(path)
+    m = r"^(.*)\t([^\t]*)\z"
+    return lines.select(F.regexp_extract("value", m, 1).alias(key),
+                        F.regexp_extract("value", m, 2).cast(value_type).alias(value))
