@@ -23,7 +23,8 @@ def _as_col(c) -> Column:
 
 def drop_trailing_cr(line) -> Column:
     """The line without one trailing carriage return (files written with CRLF endings)."""
-    return F.regexp_replace(_as_col(line), r"\r\z", "")
+    line = _as_col(line)
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - F.lit(1))).otherwise(line)
 
 
 def fields(line) -> Column:
@@ -40,11 +41,15 @@ def raw_item_id(line) -> Column:
 
 
 def parse_utc_timestamp(text) -> Column:
-    """TIMESTAMP for an accepted spelling, else null; independent of the session time zone."""
+    """TIMESTAMP for an accepted spelling, else null; independent of the session time zone.
+
+    After the shape check, a missing ``Z`` is appended so both spellings read as UTC, and the
+    string goes through Spark's built-in cast (a hand-written parser, much faster than a
+    pattern-based formatter); impossible dates such as February 30 give null.
+    """
     text = _as_col(text)
-    normalized = F.concat(F.regexp_replace(F.regexp_replace(text, "T", " "), "Z", ""), F.lit(" +0000"))
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss[.SSS] Z"))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), parsed)
+    utc = F.when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), utc.try_cast("timestamp"))
 
 
 def utc_date(ts) -> Column:

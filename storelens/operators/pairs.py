@@ -26,9 +26,11 @@ def pairs_within_groups(df: DataFrame, group: str, item: str, block: int = 1024,
               .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_nb") - F.lit(1))))
               .select(group, item, "_b",
                       F.least("_b", "_j").alias("_lo"), F.greatest("_b", "_j").alias("_hi")))
-    a = placed.select(group, "_lo", "_hi", F.col(item).alias(left), F.col("_b").alias("_ba"))
-    b = placed.select(group, "_lo", "_hi", F.col(item).alias(right), F.col("_b").alias("_bb"))
-    cond = ((F.col(left) < F.col(right))
-            & (((F.col("_ba") == F.col("_lo")) & (F.col("_bb") == F.col("_hi")))
-               | ((F.col("_ba") == F.col("_hi")) & (F.col("_bb") == F.col("_lo")))))
-    return a.join(b, [group, "_lo", "_hi"]).where(cond).select(group, left, right)
+    # both sides are the same plan under two aliases, so Spark shuffles it once and reuses it
+    a, b = placed.alias("a"), placed.alias("b")
+    on = [F.col(f"a.{group}") == F.col(f"b.{group}"), F.col("a._lo") == F.col("b._lo"), F.col("a._hi") == F.col("b._hi")]
+    lo, hi = F.col("a._lo"), F.col("a._hi")
+    cond = ((F.col(f"a.{item}") < F.col(f"b.{item}"))
+            & (((F.col("a._b") == lo) & (F.col("b._b") == hi)) | ((F.col("a._b") == hi) & (F.col("b._b") == lo))))
+    return a.join(b, on).where(cond).select(F.col(f"a.{group}").alias(group), F.col(f"a.{item}").alias(left),
+                                            F.col(f"b.{item}").alias(right))

@@ -33,50 +33,56 @@ BUY_SCHEMA = T.StructType([
 QUARANTINE_COLUMNS = ["file", "line", "reason"]
 
 
-def _common(lines: DataFrame):
-    line = L.drop_trailing_cr(F.col("line"))
-    parts = L.fields(line)
-    sid_text = F.get(parts, 0)
-    ts = L.parse_utc_timestamp(F.get(parts, 1))
-    item = F.trim(F.get(parts, 2))
-    return line, parts, sid_text, ts, item
+def _fields(lines: DataFrame) -> DataFrame:
+    """Stage the parse as successive projections, so the split and each field are computed
+    once per row (a CASE branch does not share subexpressions with its siblings)."""
+    staged = lines.select("file", "line", L.fields(L.drop_trailing_cr(F.col("line"))).alias("_f"))
+    staged = staged.select("file", "line", F.size("_f").alias("_n"), F.get("_f", 0).alias("_sid"),
+                           F.get("_f", 1).alias("_ts"), F.trim(F.get("_f", 2)).alias("_item"),
+                           F.get("_f", 3).alias("_f3"), F.get("_f", 4).alias("_f4"))
+    return staged.select("*", L.parse_utc_timestamp(F.col("_ts")).alias("_time"),
+                         F.col("_sid").rlike(L.SESSION_ID_PATTERN).alias("_sid_ok"),
+                         F.coalesce(F.col("_item").rlike(L.DIGITS_PATTERN), F.lit(False)).alias("_item_ok"))
 
 
 def parse_click_lines_with_reason(lines: DataFrame) -> DataFrame:
     """All click lines with typed fields and ``reason`` (null when the line is valid)."""
-    line, parts, sid_text, ts, item = _common(lines)
-    n = F.size(parts)
+    f = _fields(lines)
+    n = F.col("_n")
     reason = (F.when(~n.isin(3, 4), F.concat(F.lit("expected 3 or 4 fields, found "), n.cast("string")))
-              .when(~sid_text.rlike(L.SESSION_ID_PATTERN), F.lit("session id is not 1-18 digits"))
-              .when(ts.isNull(), F.lit("unparseable timestamp"))
-              .when(~item.rlike(L.DIGITS_PATTERN), F.lit("item id is not digits")))
-    return lines.select(
-        F.when(reason.isNull(), sid_text.cast("bigint")).alias("session_id"),
-        ts.alias("ts"),
-        F.when(reason.isNull(), item).alias("item_id"),
-        F.when(reason.isNull(), F.get(parts, 3)).alias("category"),
-        F.col("file"), F.col("line"), reason.alias("reason"))
+              .when(~F.col("_sid_ok"), F.lit("session id is not 1-18 digits"))
+              .when(F.col("_time").isNull(), F.lit("unparseable timestamp"))
+              .when(~F.col("_item_ok"), F.lit("item id is not digits")))
+    f = f.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return f.select(
+        F.when(ok, F.col("_sid").cast("bigint")).alias("session_id"),
+        F.col("_time").alias("ts"),
+        F.when(ok, F.col("_item")).alias("item_id"),
+        F.when(ok, F.col("_f3")).alias("category"),
+        "file", "line", "reason")
 
 
 def parse_buy_lines_with_reason(lines: DataFrame) -> DataFrame:
     """All purchase lines with typed fields and ``reason`` (null when the line is valid)."""
-    line, parts, sid_text, ts, item = _common(lines)
-    n = F.size(parts)
-    price_text, qty_text = F.get(parts, 3), F.get(parts, 4)
-    price = F.when(price_text.rlike(L.DIGITS_PATTERN), price_text.try_cast("bigint"))
-    qty = F.when(qty_text.rlike(L.DIGITS_PATTERN), qty_text.try_cast("bigint"))
+    f = _fields(lines)
+    f = f.select("*", F.when(F.col("_f3").rlike(L.DIGITS_PATTERN), F.col("_f3").try_cast("bigint")).alias("_price"),
+                 F.when(F.col("_f4").rlike(L.DIGITS_PATTERN), F.col("_f4").try_cast("bigint")).alias("_qty"))
+    n = F.col("_n")
     reason = (F.when(n != 5, F.concat(F.lit("expected 5 fields, found "), n.cast("string")))
-              .when(~sid_text.rlike(L.SESSION_ID_PATTERN), F.lit("session id is not 1-18 digits"))
-              .when(ts.isNull(), F.lit("unparseable timestamp"))
-              .when(~item.rlike(L.DIGITS_PATTERN), F.lit("item id is not digits"))
-              .when(price.isNull(), F.lit("price is not a non-negative integer"))
-              .when(qty.isNull(), F.lit("quantity is not a non-negative integer")))
-    return lines.select(
-        F.when(reason.isNull(), sid_text.cast("bigint")).alias("session_id"),
-        ts.alias("ts"),
-        F.when(reason.isNull(), item).alias("item_id"),
-        price.alias("price"), qty.alias("quantity"),
-        F.col("file"), F.col("line"), reason.alias("reason"))
+              .when(~F.col("_sid_ok"), F.lit("session id is not 1-18 digits"))
+              .when(F.col("_time").isNull(), F.lit("unparseable timestamp"))
+              .when(~F.col("_item_ok"), F.lit("item id is not digits"))
+              .when(F.col("_price").isNull(), F.lit("price is not a non-negative integer"))
+              .when(F.col("_qty").isNull(), F.lit("quantity is not a non-negative integer")))
+    f = f.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return f.select(
+        F.when(ok, F.col("_sid").cast("bigint")).alias("session_id"),
+        F.col("_time").alias("ts"),
+        F.when(ok, F.col("_item")).alias("item_id"),
+        F.col("_price").alias("price"), F.col("_qty").alias("quantity"),
+        "file", "line", "reason")
 
 
 def _split(parsed: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
