@@ -106,3 +106,7 @@ def product_related_components(spark, data_dir):
 
 def category_price_stats(spark, data_dir):
     return C.category_price_stats(products(spark, data_dir))
+
+
+def near_duplicate_reviews(spark, data_dir):
+    return R.near_duplicate_reviews(reviews(spark, data_dir))

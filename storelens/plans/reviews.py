@@ -338,3 +338,16 @@ SELECT oid, reviewer_id, asin, CAST(overall AS INTEGER) AS rating, review_text,
 FROM reviews
 WHERE overall IN (1.0, 2.0, 3.0, 4.0, 5.0) AND len(helpful) = 2 AND helpful[1] >= 0 AND helpful[2] >= 0
   AND helpful[1] <= helpful[2]"""
+
+
+def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.7, min_words: int = 5) -> DataFrame:
+    """Pairs of reviews (``oid_a < oid_b``) whose distinct-word sets have Jaccard >= threshold.
+
+    Words are split on single spaces and cleaned as for the word counts; only reviews with at
+    least ``min_words`` distinct words take part.  Exact copies are pairs with similarity 1.
+    """
+    from storelens.operators.similarity import similar_pairs
+    docs = (reviews.select("oid", F.array_distinct(X.clean_words("review_text", "space")).alias("words"))
+            .where(F.size("words") >= min_words))
+    pairs = similar_pairs(docs, "oid", "words", threshold)
+    return pairs.select(F.col("id_a").alias("oid_a"), F.col("id_b").alias("oid_b"), "similarity")
