@@ -110,3 +110,8 @@ def category_price_stats(spark, data_dir):
 
 def near_duplicate_reviews(spark, data_dir):
     return R.near_duplicate_reviews(reviews(spark, data_dir))
+
+
+def rating_classifier(spark, data_dir):
+    from storelens.plans.learning import rating_classifier as classify
+    return classify(reviews(spark, data_dir))

@@ -145,3 +145,8 @@ def approx_top_clicked_items(spark, data_dir):
 
 def item_rank(spark, data_dir):
     return S.item_rank(clicks(spark, data_dir))
+
+
+def purchase_prediction(spark, data_dir):
+    from storelens.plans.learning import purchase_prediction as predict
+    return predict(clicks(spark, data_dir), buys(spark, data_dir))

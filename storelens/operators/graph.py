@@ -13,18 +13,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.materialize import materialize
 from storelens.session import checkpoint_root
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once (cached, so the checkpoint write does not recompute it) and
-    return it read back from the reliable checkpoint folder."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cut = df.checkpoint(eager=True)
-    df.unpersist()
-    return cut
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """``id, component`` where component is the smallest id of the node's connected component.
 
@@ -36,7 +28,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     checkpoint_root(spark)
     und = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .distinct().persist(StorageLevel.MEMORY_AND_DISK))
-    labels = _cut(nodes.select("id", F.col("id").alias("label")))
+    labels = materialize(nodes.select("id", F.col("id").alias("label")))
     for step in range(1, max_iter + 1):
         nbr = (und.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
                .groupBy("src").agg(F.min("nl").alias("nl")))
@@ -45,7 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         hop = prop.select(F.col("id").alias("label"), F.col("label").alias("ll"))
         new = (prop.join(hop, "label", "left")
                .select("id", F.least("label", F.coalesce("ll", "label")).alias("label"),))
-        new = _cut(new)
+        new = materialize(new)
         changed = (new.join(labels.select("id", F.col("label").alias("old")), "id")
                    .where(F.col("label") < F.col("old")).count())
         labels = new
@@ -65,8 +57,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_it
     spark = edges.sparkSession
     checkpoint_root(spark)
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    trans = _cut(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
-    nodes = _cut(edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    trans = materialize(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
+    nodes = materialize(edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
                  .distinct().join(out.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
                  .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")))
     n = nodes.count()
@@ -82,7 +74,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_it
                .join(contrib.withColumnRenamed("dst", "id"), "id", "left")
                .select("id", "dangling", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = _cut(new)
+        new = materialize(new)
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
                         F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
         ranks = new.select("id", "dangling", "rank")
