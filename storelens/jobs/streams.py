@@ -51,7 +51,7 @@ def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps, ck = os.path.join(work, "snapshots"), os.path.join(work, "checkpoint")
     totals = read_table(spark, data_dir, "word_totals")
     _run(SJ.running_word_counts_stream(_stream(spark, data_dir, "tweet_objects"), totals, snaps, ck, AVAILABLE_NOW))
-    return read_word_table(spark, latest_snapshot_path(snaps))
+    return read_word_table(spark, latest_snapshot_path(spark, snaps))
 
 
 def hourly_tweet_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def streaming_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "click-counts-stream")
     snaps, ck = os.path.join(work, "snapshots"), os.path.join(work, "checkpoint")
     _run(SJ.click_counts_stream(_stream(spark, data_dir, "click_lines"), snaps, ck, AVAILABLE_NOW))
-    return read_key_values(spark, latest_snapshot_path(snaps), "item_id", "clicks")
+    return read_key_values(spark, latest_snapshot_path(spark, snaps), "item_id", "clicks")
 
 
 def streaming_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

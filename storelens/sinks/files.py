@@ -17,10 +17,12 @@ def _tsv_line(cols: Sequence[str]) -> Column:
     return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
-def write_key_values(df: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[Column]) -> None:
-    """One headerless ``key<TAB>value`` text file in the given order; fails if ``path`` exists."""
+def write_key_values(df: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[Column],
+                     mode: str = "errorifexists") -> None:
+    """One headerless ``key<TAB>value`` text file in the given order; by default fails if
+    ``path`` exists."""
     (df.orderBy(*order_by).select(_tsv_line(columns).alias("value"))
-       .coalesce(1).write.mode("errorifexists").text(path))
+       .coalesce(1).write.mode(mode).text(path))
 
 
 def write_by_bucket(df: DataFrame, path: str, bucket: str, columns: Sequence[str],
@@ -54,13 +56,13 @@ def append_report(df: DataFrame, path: str, headers: Sequence[str], order_by: Se
              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
 
 
-def write_word_table(df: DataFrame, path: str) -> None:
+def write_word_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Serialise word counts as ``word<TAB>count`` lines, highest count first, then word.
 
     Always writes a new folder: it fails if ``path`` exists, so a snapshot never replaces the
     table it was computed from.
     """
-    write_key_values(df, path, ["word", "n"], [F.desc("n"), F.asc("word")])
+    write_key_values(df, path, ["word", "n"], [F.desc("n"), F.asc("word")], mode)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:

@@ -55,7 +55,7 @@ def running_word_counts_stream(objects: DataFrame, saved_totals: DataFrame, snap
     counts = TW.word_counts(objects)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(snapshots, batch_id, lambda path: write_word_table(merge_counts(saved_totals, batch), path))
+        publish_snapshot(batch.sparkSession, snapshots, batch_id, lambda path: write_word_table(merge_counts(saved_totals, batch), path, "overwrite"))
     return _start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
 
@@ -79,8 +79,8 @@ def click_counts_stream(lines: DataFrame, snapshots: str, checkpoint: str, trigg
     counts = CS.click_counts(lines)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(snapshots, batch_id,
-                         lambda path: write_key_values(batch, path, ["item_id", "clicks"], [F.asc("item_id")]))
+        publish_snapshot(batch.sparkSession, snapshots, batch_id,
+                         lambda path: write_key_values(batch, path, ["item_id", "clicks"], [F.asc("item_id")], "overwrite"))
     return _start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
 

@@ -11,13 +11,14 @@ Two layouts are used:
 
 from __future__ import annotations
 
-import glob
 import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.sources.paths import exists, list_children
+
 
 def batch_folder(root: str, batch_id: int, prefix: str = "batch_id") -> str:
     return os.path.join(root, f"{prefix}={batch_id:012d}")
@@ -44,16 +45,21 @@ def read_latest(spark: SparkSession, root: str, keys: Sequence[str], version: Se
     return latest.select(*keys, *[F.col(f"_m._v.{c}").alias(c) for c in values if c not in version])
 
 
-def publish_snapshot(root: str, batch_id: int, write: Callable[[str], None]) -> str | None:
-    """Call ``write(path)`` for this batch's snapshot folder unless it is already complete."""
+def publish_snapshot(spark: SparkSession, root: str, batch_id: int, write: Callable[[str], None]) -> str | None:
+    """Call ``write(path)`` for this batch's snapshot folder unless it is already complete.
+
+    A folder without ``_SUCCESS`` is an interrupted attempt of this same batch; the writer is
+    expected to replace it.
+    """
     path = batch_folder(root, batch_id, "batch")
-    if "://" not in path and os.path.exists(os.path.join(path, "_SUCCESS")):
+    if exists(spark, os.path.join(path, "_SUCCESS")):
         return None
     write(path)
     return path
 
 
-def latest_snapshot_path(root: str) -> str | None:
-    """The newest complete snapshot folder below ``root`` (local or mounted paths)."""
-    done = sorted(p for p in glob.glob(os.path.join(root, "batch=*")) if os.path.exists(os.path.join(p, "_SUCCESS")))
+def latest_snapshot_path(spark: SparkSession, root: str) -> str | None:
+    """The newest complete snapshot folder below ``root``."""
+    done = [p for p in list_children(spark, root)
+            if p.rsplit("/", 1)[-1].startswith("batch=") and exists(spark, p + "/_SUCCESS")]
     return done[-1] if done else None
