@@ -115,3 +115,8 @@ def near_duplicate_reviews(spark, data_dir):
 def rating_classifier(spark, data_dir):
     from storelens.plans.learning import rating_classifier as classify
     return classify(reviews(spark, data_dir))
+
+
+def review_topics(spark, data_dir):
+    from storelens.plans.learning import review_topics as topics
+    return topics(reviews(spark, data_dir))[0]

@@ -150,3 +150,8 @@ def item_rank(spark, data_dir):
 def purchase_prediction(spark, data_dir):
     from storelens.plans.learning import purchase_prediction as predict
     return predict(clicks(spark, data_dir), buys(spark, data_dir))
+
+
+def item_recommendations(spark, data_dir):
+    from storelens.plans.learning import item_recommendations as recommend
+    return recommend(clicks(spark, data_dir), buys(spark, data_dir), k=10)
