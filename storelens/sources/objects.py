@@ -22,9 +22,11 @@ def object_key(file_path, root: str) -> F.Column:
 
 
 def read_text_objects(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file below ``path``: ``key`` (relative path) and its whole UTF-8 ``text``."""
+    """One row per file below ``path``: ``key`` (relative path), ``event_time`` (modification
+    time) and its whole UTF-8 ``text``."""
     df = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return df.select(object_key(F.col("_metadata.file_path"), path).alias("key"), F.col("value").alias("text"))
+    return df.select(object_key(F.col("_metadata.file_path"), path).alias("key"),
+                     F.col("_metadata.file_modification_time").alias("event_time"), F.col("value").alias("text"))
 
 
 def read_word_table(spark: SparkSession, path: str) -> DataFrame:

@@ -9,18 +9,20 @@ from storelens.sources.objects import object_key
 
 
 def stream_table(spark: SparkSession, path: str, schema, fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of the files arriving under ``path`` (a folder or glob), with a fixed schema."""
-    reader = spark.readStream.format(fmt).schema(schema)
+                 max_files_per_trigger: int | None = None, recursive: bool = True) -> DataFrame:
+    """Rows of the files arriving anywhere under ``path`` (a folder or glob), with a fixed schema."""
+    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", recursive)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
 
 
 def stream_text_objects(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per arriving file below ``path``: ``key`` (relative path) and its whole ``text``."""
+    """One row per arriving file below ``path``: ``key`` (relative path), ``event_time`` (the
+    file's modification time) and its whole ``text``."""
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(path)
-    return df.select(object_key(F.col("_metadata.file_path"), path).alias("key"), F.col("value").alias("text"))
+    return df.select(object_key(F.col("_metadata.file_path"), path).alias("key"),
+                     F.col("_metadata.file_modification_time").alias("event_time"), F.col("value").alias("text"))
