@@ -120,3 +120,67 @@ def rating_classifier(spark, data_dir):
 def review_topics(spark, data_dir):
     from storelens.plans.learning import review_topics as topics
     return topics(reviews(spark, data_dir))[0]
+
+
+# ---------------------------------------------------------------------------------------------
+# File-writing jobs
+
+REPORT_HEADERS = ("categories", "Item title", "number of reviews", "average user rating")
+
+
+def run_top_rated_per_category(spark: SparkSession, reviews_df: DataFrame, products_df: DataFrame,
+                               report_path: str, min_reviews: int = 100) -> DataFrame:
+    """Append the best-rated products per category path to a tab-separated report.
+
+    Each run appends one part file with its own header row, ordered by category; paths are
+    written as JSON array text.
+    """
+    from pyspark.sql import functions as F
+    from storelens.sinks.files import append_report
+    top = R.top_rated_per_category(reviews_df, products_df, min_reviews)
+    append_report(top, report_path, REPORT_HEADERS, [F.col("category")])
+    return top
+
+
+def run_top_words_by_rating(spark: SparkSession, reviews_df: DataFrame, output_dir: str, k: int = 500) -> DataFrame:
+    """Write one headerless ``word<TAB>count`` file per rating (``rating=N``), most frequent first."""
+    from pyspark.sql import functions as F
+    from storelens.sinks.files import write_by_bucket
+    top = R.top_words_by_rating(reviews_df, k)
+    write_by_bucket(top, output_dir, "rating", ["word", "n"], [F.desc("n"), F.asc("word")])
+    return top
+
+
+def run_dedupe_reviews(spark: SparkSession, reviews_df: DataFrame, output_path: str) -> DataFrame:
+    """Write the deduplicated review table (Parquet)."""
+    from storelens.sinks.files import write_table
+    out = R.dedupe_reviews(reviews_df)
+    write_table(out, output_path)
+    return spark.read.parquet(output_path)
+
+
+def run_ingest_reviews(spark: SparkSession, path: str, output_dir: str, format: str = "parquet", **options):
+    """Read a review collection with the declared schema; write ``reviews/`` and ``quarantine/``."""
+    import os
+    from storelens.sinks.files import write_table
+    from storelens.sources.collections import read_collection
+    valid, quarantine = R.ingest_reviews(read_collection(spark, path, format, REVIEW_SCHEMA, **options))
+    write_table(valid, os.path.join(output_dir, "reviews"))
+    write_table(quarantine, os.path.join(output_dir, "quarantine"))
+    return spark.read.parquet(os.path.join(output_dir, "reviews")), spark.read.parquet(os.path.join(output_dir, "quarantine"))
+
+
+def run_ingest_products(spark: SparkSession, path: str, output_dir: str, format: str = "parquet", **options):
+    """Read product metadata with the declared schema; write ``products/`` keyed by asin (bucketed
+    folders by a hash of the asin) and ``conflicts/`` with every distinct row of a conflicting asin."""
+    import os
+    from pyspark.sql import functions as F
+    from storelens.sinks.files import write_table
+    from storelens.sources.collections import read_collection
+    clean, conflicts = C.ingest_products(read_collection(spark, path, format, PRODUCT_SCHEMA, **options))
+    keyed = clean.withColumn("bucket", F.pmod(F.xxhash64("asin"), F.lit(64)))
+    write_table(keyed.repartition("bucket").sortWithinPartitions("asin"), os.path.join(output_dir, "products"),
+                partition_by=["bucket"])
+    write_table(conflicts, os.path.join(output_dir, "conflicts"))
+    return (spark.read.parquet(os.path.join(output_dir, "products")).drop("bucket"),
+            spark.read.parquet(os.path.join(output_dir, "conflicts")))

@@ -48,3 +48,21 @@ def run_merge_word_counts(spark: SparkSession, totals: DataFrame, objects_df: Da
     from storelens.sources.objects import read_word_table
     write_word_table(T.merge_day_into_totals(totals, objects_df, day), output_path)
     return read_word_table(spark, output_path)
+
+
+def run_clean_tweets(spark: SparkSession, objects_df: DataFrame, store: str) -> DataFrame:
+    """Clean every object's current version into a store keyed by object key.
+
+    The store is the same change-folder layout the streaming cleaner writes (one folder per
+    run), so batch reprocessing and the stream can share it; a newer version always wins.
+    """
+    import time
+    from pyspark.sql import functions as F
+    from storelens.functions import text as X
+    from storelens.streaming.jobs import read_clean_store
+    from storelens.streaming.stores import write_changes
+    newest = (objects_df.groupBy("key").agg(F.max(F.struct("event_time", "text")).alias("v"))
+              .select("key", F.col("v.event_time").alias("event_time"), F.col("v.text").alias("source")))
+    write_changes(newest.withColumn("text", X.clean_text(F.col("source"), "whitespace")), store,
+                  int(time.time() * 1000))
+    return read_clean_store(spark, store)
