@@ -2,7 +2,7 @@
 
 Each iteration is a join plus an aggregation; the driver only receives one or two numbers per
 iteration (how many labels changed, the largest change).  Every iteration's result is written
-with ``checkpoint()`` to the session's checkpoint folder: the next iteration refers to the
+as a table in the session's checkpoint folder and read back: the next iteration refers to the
 previous result several times, so without the cut the logical plan would grow exponentially,
 and a lost executor never has to recompute more than one step.
 """
@@ -53,32 +53,36 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_it
     ``edges`` has ``src, dst, weight``.  Nodes are the ends of edges; a node without out-edges
     spreads its rank evenly over all nodes; ranks sum to 1.  Iterates until the largest relative
     change of any rank is below ``tol``.
+
+    Each step joins the static transition table with the previous ranks and adds the result to
+    the static node table; the step is written to the checkpoint folder and read back, so every
+    iteration starts from files.  One aggregate per step (largest change, rank mass on dangling
+    nodes) reaches the driver.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     trans = materialize(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
     nodes = materialize(edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
-                 .distinct().join(out.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
-                 .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")))
+                        .distinct().join(out.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
+                        .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id string, rank double")
-    ranks = nodes.select("id", "dangling", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"))
+    dangling_mass = nodes.where("dangling").count() / n
     for step in range(1, max_iter + 1):
         contrib = (trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (ranks.select("id", "dangling", F.col("rank").alias("old"))
-               .join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", "dangling", "old",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = materialize(new)
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
-        ranks = new.select("id", "dangling", "rank")
+        new = (nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
+               .select("id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+        new = materialize(new, "rank-step")
+        stats = (new.join(ranks.select("id", F.col("rank").alias("old")), "id")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+                      F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first())
+        ranks = new.select("id", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
-    return ranks.select("id", "rank")
+    return ranks

@@ -1,22 +1,19 @@
-"""Cutting lineage: compute a DataFrame once and continue from its reliable checkpoint copy."""
+"""Cutting lineage: write a DataFrame once to the shared checkpoint folder and continue from it."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from storelens.session import checkpoint_root
+from storelens.session import new_work_dir
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, write it to the session's checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Compute ``df`` once, write it as a Parquet table in a fresh folder under the session's
+    checkpoint folder (``spark.checkpoint.dir``) and return the table read back.
 
-    The data is cached while the checkpoint is written (so it is computed a single time), then
-    released.  Later plans start from the written files: they neither recompute the input nor
-    carry its lineage, and a lost executor only re-reads files.
+    Later plans start from the written files: they neither recompute the input nor carry its
+    lineage, and a lost executor only re-reads files.  One write job, no cache to release.
     """
-    checkpoint_root(df.sparkSession)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cut = df.checkpoint(eager=True)
-    df.unpersist()
-    return cut
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
