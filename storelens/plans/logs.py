@@ -35,8 +35,15 @@ QUARANTINE_COLUMNS = ["file", "line", "reason"]
 
 def _fields(lines: DataFrame) -> DataFrame:
     """Stage the parse as successive projections, so the split and each field are computed
-    once per row (a CASE branch does not share subexpressions with its siblings)."""
-    staged = lines.select("file", "line", L.fields(L.drop_trailing_cr(F.col("line"))).alias("_f"))
+    once per row (a CASE branch does not share subexpressions with its siblings).
+
+    The split array passes through a one-element ``explode``: the optimizer moves filters
+    down through projections by inlining their expressions, and the generator stops that at the
+    split, so a validity filter reads the array instead of splitting the line again for every
+    field it checks.
+    """
+    split = L.fields(L.drop_trailing_cr(F.col("line")))
+    staged = lines.select("file", "line", F.explode(F.array(split)).alias("_f"))
     staged = staged.select("file", "line", F.size("_f").alias("_n"), F.get("_f", 0).alias("_sid"),
                            F.get("_f", 1).alias("_ts"), F.trim(F.get("_f", 2)).alias("_item"),
                            F.get("_f", 3).alias("_f3"), F.get("_f", 4).alias("_f4"))
