@@ -75,12 +75,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_it
         contrib = (trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
+        # the previous rank rides along, so the convergence check is one scan of the written step
         new = (nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+               .join(ranks.select("id", F.col("rank").alias("old")), "id")
+               .select("id", "dangling", "old",
+                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = materialize(new, "rank-step")
-        stats = (new.join(ranks.select("id", F.col("rank").alias("old")), "id")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-                      F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first())
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
         ranks = new.select("id", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
