@@ -1,7 +1,8 @@
 """Line counts per item, success rates and the most clicked item of a month, on raw log lines.
 
 These jobs read the item id as raw text (the third comma-separated field, untrimmed) and count
-every line that has it, headers and repeats included, exactly like the original MapReduce jobs.
+every line that has it, headers and repeats included: they answer "how many log lines name this
+id", before any validation.
 
 Click and purchase counts for the success rate are computed in one aggregation over the union
 of both logs (one shuffle keyed by item id, with map-side partial sums) instead of two

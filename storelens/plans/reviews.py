@@ -166,13 +166,20 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
 
 
 def reviewer_rating_bias(reviews: DataFrame) -> DataFrame:
-    """How far each reviewer's ratings sit above or below the reviewed products' means."""
-    rated = reviews.where(F.col("overall").isNotNull()).select("reviewer_id", "asin", "overall")
-    means = rated.groupBy("asin").agg(F.avg("overall").alias("product_mean"))
-    joined = rated.join(means, "asin")
+    """How far each reviewer's ratings sit above or below the reviewed products' means.
+
+    The sum of a reviewer's deviations is the sum of their ratings minus, per product, their
+    number of ratings times the product mean.  So ratings are first aggregated per (reviewer,
+    product), and only those aggregates meet the per-product means: a product with a large
+    share of all reviews contributes one row per reviewer to the join, not one per review.
+    """
+    rated = reviews.where(F.col("overall").isNotNull())
+    pairs = rated.groupBy("reviewer_id", "asin").agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"))
+    means = pairs.groupBy("asin").agg((F.sum("s") / F.sum("n")).alias("product_mean"))
+    joined = pairs.join(means, "asin")
     return joined.groupBy("reviewer_id").agg(
-        F.count(F.lit(1)).alias("rated"),
-        F.avg(F.col("overall") - F.col("product_mean")).alias("mean_deviation"))
+        F.sum("n").alias("rated"),
+        ((F.sum("s") - F.sum(F.col("n") * F.col("product_mean"))) / F.sum("n")).alias("mean_deviation"))
 
 
 def most_helpful_reviews(reviews: DataFrame, k: int = 3, min_votes: int = 5) -> DataFrame:
