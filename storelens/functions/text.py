@@ -85,10 +85,14 @@ def is_word(token) -> Column:
     return (token != "") & ~token.isin(*STOP_WORDS)
 
 
+def drop_stop_words(tokens) -> Column:
+    """The array without empty tokens and stop words, order and repeats kept."""
+    return F.filter(_as_col(tokens), is_word)
+
+
 def clean_words(text, on: str = "space") -> Column:
     """Array of the text's words in order, repeats kept; empty array for null text."""
-    tokens = F.coalesce(normalized_tokens(text, on), F.array().cast("array<string>"))
-    return F.filter(tokens, is_word)
+    return drop_stop_words(F.coalesce(normalized_tokens(text, on), F.array().cast("array<string>")))
 
 
 def join_words(words) -> Column:

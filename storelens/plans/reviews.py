@@ -24,6 +24,30 @@ def _rating() -> F.Column:
     return F.when(F.col("overall").isin(*RATINGS), F.col("overall").cast("int"))
 
 
+def bucket_by_rating(reviews: DataFrame, ratings=RATINGS) -> DataFrame:
+    """Reviews whose ``overall`` is exactly one of ``ratings``, with an integer ``rating`` column.
+
+    One ``isin`` filter, pushed to the scan, instead of a scan per rating.
+    """
+    return reviews.where(F.col("overall").isin(*ratings)).withColumn("rating", F.col("overall").cast("int"))
+
+
+def with_min_reviews(stats: DataFrame, n: int = 100, col: str = "review_count") -> DataFrame:
+    """Products with at least ``n`` reviews (inclusive threshold after aggregation)."""
+    return stats.where(F.col(col) >= n)
+
+
+def explode_categories(df: DataFrame, col: str = "categories", out: str = "category") -> DataFrame:
+    """One row per element of the categories array (one level deep); null or empty arrays give
+    no row, a path listed twice gives two."""
+    return df.select(*[c for c in df.columns if c != col], F.explode(col).alias(out))
+
+
+def attach_metadata(stats: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Inner join of per-asin statistics with product rows; repeated product rows repeat."""
+    return stats.join(metadata, "asin", "inner")
+
+
 def asin_paths(products: DataFrame) -> DataFrame:
     """Distinct ``asin, category`` pairs: every category path of any of the asin's product rows."""
     return (products.select("asin", F.explode("categories").alias("category"))
@@ -57,14 +81,24 @@ def top_rated_per_category(reviews: DataFrame, products: DataFrame, min_reviews:
     Each matching product row yields a row (repeated product rows repeat), each listed path
     yields a row (a path listed twice yields two), and a null mean ranks below all others.
     """
-    stats = (reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("review_count"),
-                                         F.avg("overall").alias("avg_rating"))
-             .where(F.col("review_count") >= min_reviews))
-    rows = (stats.join(products.select("asin", "title", "categories"), "asin")
-            .select(F.explode("categories").alias("category"), "title", "review_count", "avg_rating"))
+    stats = with_min_reviews(reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("review_count"),
+                                                         F.avg("overall").alias("avg_rating")), min_reviews)
+    rows = explode_categories(attach_metadata(stats, products.select("asin", "title", "categories")))
     return best_per_group(rows, "category", "avg_rating").select("category", "title", "review_count", "avg_rating")
 
 
+REVIEW_STATS_SPARK_SQL = """
+SELECT asin, count(*) AS review_count, count(overall) AS rated_count, avg(overall) AS avg_rating
+FROM reviews GROUP BY asin"""
+
+
+def review_stats_sql(reviews: DataFrame) -> DataFrame:
+    """``review_stats`` written in Spark SQL over the collection registered as view ``reviews``."""
+    from storelens.sources.collections import register_views
+    register_views(reviews.sparkSession, reviews=reviews)
+    return reviews.sparkSession.sql(REVIEW_STATS_SPARK_SQL)
+
+
 def explode_words(df: DataFrame, text: str, keep: tuple[str, ...] = (), on: str = "space") -> DataFrame:
     """One row per word occurrence (after cleaning) with the ``keep`` columns.
 
@@ -77,7 +111,7 @@ def explode_words(df: DataFrame, text: str, keep: tuple[str, ...] = (), on: str
 
 def top_words_by_rating(reviews: DataFrame, k: int = 500) -> DataFrame:
     """The k most frequent words in reviews of each star rating, ties to the smaller word."""
-    rated = reviews.select(_rating().alias("rating"), "review_text").where(F.col("rating").isNotNull())
+    rated = bucket_by_rating(reviews).select("rating", "review_text")
     counts = explode_words(rated, "review_text", ("rating",)).groupBy("rating", "word").agg(
         F.count(F.lit(1)).alias("n"))
     return top_k_per_group(counts, "rating", [F.desc("n"), F.asc("word")], k).select("rating", "word", "n")

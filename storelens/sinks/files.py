@@ -71,3 +71,28 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_text_objects(df: DataFrame, root: str, key: str = "key", text: str = "text") -> None:
+    """Store each row's text as the object ``<root>/<key>`` (UTF-8), replacing an earlier one.
+
+    Objects are written from the executors, one partition at a time, through ``pyarrow.fs``
+    (local disks, HDFS or object stores); rewriting the same key gives the same object, so a
+    retried task is harmless.  Keys that are absolute or contain ``..`` segments are refused.
+    """
+    root = root.rstrip("/")
+
+    def write_partition(rows):
+        import pyarrow.fs as pafs
+        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        for row in rows:
+            name = row[key]
+            parts = name.split("/")
+            if name.startswith("/") or ".." in parts or "" in parts:
+                raise ValueError(f"object key outside the store: {name!r}")
+            path = base + "/" + name
+            fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+            with fs.open_output_stream(path) as out:
+                out.write((row[text] or "").encode("utf-8"))
+
+    df.select(key, text).foreachPartition(write_partition)

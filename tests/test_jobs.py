@@ -121,3 +121,25 @@ def test_clean_tweets_store_keeps_newest(spark, tmp_path):
     late = spark.createDataFrame([("k", dt.datetime(2016, 3, 1), "older text")], "key string, event_time timestamp, text string")
     got = {r["key"]: r["text"] for r in JT.run_clean_tweets(spark, late, store).collect()}
     assert got == {"k": "newer text ", "j": "b c "}
+
+
+def test_write_text_objects_exact_names(spark, tmp_path):
+    from storelens.sinks.files import write_text_objects
+    from storelens.sources.objects import read_text_objects
+    root = str(tmp_path / "objects")
+    df = spark.createDataFrame([("a.txt", "x y "), ("sub/b c.txt", ""), ("plus+sign.txt", "z ")], "key string, text string")
+    write_text_objects(df, root)
+    write_text_objects(df, root)  # rewriting is harmless
+    back = {r["key"]: r["text"] for r in read_text_objects(spark, root).collect()}
+    assert back == {"a.txt": "x y ", "plus+sign.txt": "z "}  # an empty object is not read back as a row
+    assert (tmp_path / "objects" / "sub" / "b c.txt").read_text() == ""
+    with pytest.raises(Exception):
+        write_text_objects(spark.createDataFrame([("../escape.txt", "x")], "key string, text string"), root)
+
+
+def test_review_stats_in_sql_equals_dataframe(spark, sf001):
+    from storelens.plans import reviews as R
+    df = spark.read.parquet(os.path.join(sf001, "reviews.parquet"))
+    a = sorted(tuple(r) for r in R.review_stats(df).collect())
+    b = sorted(tuple(r) for r in R.review_stats_sql(df).collect())
+    assert a == b
