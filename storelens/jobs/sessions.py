@@ -155,3 +155,11 @@ def purchase_prediction(spark, data_dir):
 def item_recommendations(spark, data_dir):
     from storelens.plans.learning import item_recommendations as recommend
     return recommend(clicks(spark, data_dir), buys(spark, data_dir), k=10)
+
+
+def category_conversion(spark, data_dir):
+    return S.category_conversion(clicks(spark, data_dir), buys(spark, data_dir))
+
+
+def session_item_revisits(spark, data_dir):
+    return S.session_item_revisits(clicks(spark, data_dir), buys(spark, data_dir))

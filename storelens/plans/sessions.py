@@ -226,6 +226,34 @@ def hourly_click_profile(spark: SparkSession, clicks: DataFrame, buys: DataFrame
                       F.coalesce("buy_lines", _zero()).cast("bigint").alias("buy_lines"))
 
 
+def category_conversion(clicks: DataFrame, buys: DataFrame) -> DataFrame:
+    """Per category code of the click log and UTC month: sessions that clicked in it, how many of
+    them bought anything (any time), and the share.
+
+    Distinct (category, month, session) triples meet the distinct buying sessions in one join;
+    a category with a large share of clicks is still one row per session after the distinct.
+    """
+    triples = clicks.select("category", L.utc_month("ts").alias("month"), "session_id").distinct()
+    buyers = buys.select("session_id").distinct().withColumn("bought", F.lit(True))
+    joined = triples.join(buyers, "session_id", "left")
+    return (joined.groupBy("category", "month")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("bought").alias("buying_sessions"))
+            .withColumn("conversion", F.col("buying_sessions").cast("double") / F.col("sessions")))
+
+
+def session_item_revisits(clicks: DataFrame, buys: DataFrame) -> DataFrame:
+    """Per item: sessions that clicked it two or more times, and how many of those bought it.
+
+    ``revisit_sessions`` counts sessions with at least two valid clicks on the item;
+    ``bought_after_revisit`` those of them with a purchase line of the same item.
+    """
+    per = clicks.groupBy("session_id", "item_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    bought = buys.select("session_id", "item_id").distinct().withColumn("bought", F.lit(True))
+    joined = per.join(bought, ["session_id", "item_id"], "left")
+    return joined.groupBy("item_id").agg(F.count(F.lit(1)).alias("revisit_sessions"),
+                                         F.count("bought").alias("bought_after_revisit"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Log quality
 
@@ -450,3 +478,16 @@ def item_rank(clicks: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Da
     edges = next_item_transitions(clicks).select(F.col("from_item").alias("src"), F.col("to_item").alias("dst"),
                                                   F.col("transitions").cast("double").alias("weight"))
     return page_rank(edges, damping=damping, tol=tol).select(F.col("id").alias("item_id"), "rank")
+
+CATEGORY_CONVERSION_SQL = f"""{_W},
+t AS (SELECT DISTINCT category, strftime(ts, '%Y-%m') AS month, session_id FROM valid_clicks),
+b AS (SELECT DISTINCT session_id FROM valid_buys)
+SELECT category, month, count(*) AS sessions, count(b.session_id) AS buying_sessions,
+       count(b.session_id)::DOUBLE / count(*) AS conversion
+FROM t LEFT JOIN b USING (session_id) GROUP BY 1, 2"""
+
+SESSION_ITEM_REVISITS_SQL = f"""{_W},
+p AS (SELECT session_id, item_id FROM valid_clicks GROUP BY 1, 2 HAVING count(*) >= 2),
+b AS (SELECT DISTINCT session_id, item_id FROM valid_buys)
+SELECT p.item_id, count(*) AS revisit_sessions, count(b.item_id) AS bought_after_revisit
+FROM p LEFT JOIN b USING (session_id, item_id) GROUP BY 1"""

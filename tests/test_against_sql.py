@@ -41,6 +41,8 @@ CASES = [
     (sessions.clicks_by_category_code, S.CLICKS_BY_CATEGORY_CODE_SQL),
     (sessions.hourly_click_profile, S.HOURLY_CLICK_PROFILE_SQL),
     (sessions.click_log_quality_report, S.CLICK_LOG_QUALITY_REPORT_SQL),
+    (sessions.category_conversion, S.CATEGORY_CONVERSION_SQL),
+    (sessions.session_item_revisits, S.SESSION_ITEM_REVISITS_SQL),
     (reviews.review_stats, R.REVIEW_STATS_SQL),
     (reviews.rating_histogram, R.RATING_HISTOGRAM_SQL),
     (reviews.top_rated_per_category, R.TOP_RATED_PER_CATEGORY_SQL),
