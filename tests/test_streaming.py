@@ -126,3 +126,21 @@ def test_raw_text_object_stream(spark, tmp_path):
     got = {r["key"]: r["text"] for r in SJ.read_clean_store(spark, store).collect()}
     assert got == {"t1.txt": "rt datafan loving spark ", "sub/t3.txt": "works caf spark ",
                    "t 4.txt": "spark spark works ", "a+b.txt": ""}
+
+
+def test_windowed_click_counts_drop_too_late_lines(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(src)
+    first = [("1,2014-04-10T10:00:00.000Z,7,0", "f1"), ("1,2014-04-10T11:00:00.000Z,7,0", "f1"),
+             ("2,2014-04-05T09:00:00.000Z,8,0", "f1")]
+    # arrives after the newest event (April 10) is known: April 9 is within two days, April 1 is not
+    second = [("3,2014-04-09T12:00:00.000Z,7,0", "f2"), ("4,2014-04-01T12:00:00.000Z,9,0", "f2"),
+              ("5,2014-04-13T00:00:00.000Z,7,0", "f2")]
+    _drop(spark, first, LINE_SCHEMA, src, "p1")
+    _run(SJ.windowed_click_counts_stream(stream_table(spark, src, LINE_SCHEMA), out, ck, trigger=NOW))
+    _drop(spark, second, LINE_SCHEMA, src, "p2")
+    _run(SJ.windowed_click_counts_stream(stream_table(spark, src, LINE_SCHEMA), out, ck, trigger=NOW))
+    got = {(r["window_start"].day, r["item_id"]): r["clicks"] for r in spark.read.parquet(out).collect()}
+    assert got[(10, "7")] == 2 and got[(9, "7")] == 1 and got[(5, "8")] == 1
+    assert (1, "9") not in got  # too late: dropped
+    assert (13, "7") not in got  # its window is still open
