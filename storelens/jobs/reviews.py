@@ -11,78 +11,97 @@ from storelens.sources.tables import read_table
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``reviews`` table."""
     return read_table(spark, data_dir, "reviews")
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``products`` table."""
     return read_table(spark, data_dir, "products")
 
 
 def review_stats(spark, data_dir):
+    """Reviews, rated reviews and mean rating per asin."""
     return R.review_stats(reviews(spark, data_dir))
 
 
 def rating_histogram(spark, data_dir):
+    """Reviews per asin at each star rating, plus the rest (null or other values)."""
     return R.rating_histogram(reviews(spark, data_dir))
 
 
 def top_rated_per_category(spark, data_dir):
+    """Per category path, every well-reviewed product tied for the highest mean rating."""
     return R.top_rated_per_category(reviews(spark, data_dir), products(spark, data_dir), min_reviews=100)
 
 
 def top_words_by_rating(spark, data_dir):
+    """The k most frequent words in reviews of each star rating, ties to the smaller word."""
     return R.top_words_by_rating(reviews(spark, data_dir), k=500)
 
 
 def top_words_overall(spark, data_dir):
+    """The k most frequent words over all review texts, whatever their rating."""
     return R.top_words_overall(reviews(spark, data_dir), k=2000)
 
 
 def top_words_by_category(spark, data_dir):
+    """The k most frequent review words of each category path."""
     return R.top_words_by_category(reviews(spark, data_dir), products(spark, data_dir), k=20)
 
 
 def category_review_volume(spark, data_dir):
+    """Products with reviews, reviews and mean rating per category path."""
     return R.category_review_volume(reviews(spark, data_dir), products(spark, data_dir))
 
 
 def yearly_category_ratings(spark, data_dir):
+    """Reviews and mean rating per category path and UTC year of the review."""
     return R.yearly_category_ratings(reviews(spark, data_dir), products(spark, data_dir))
 
 
 def approx_distinct_reviewers_per_category(spark, data_dir):
+    """Estimated distinct reviewers per category path."""
     return R.approx_distinct_reviewers_per_category(reviews(spark, data_dir), products(spark, data_dir))
 
 
 def brand_rating_summary(spark, data_dir):
+    """Reviewed products, reviews and mean rating per brand."""
     return R.brand_rating_summary(reviews(spark, data_dir), products(spark, data_dir))
 
 
 def orphan_reviews(spark, data_dir):
+    """Reviewed asins that have no product record, with their review counts."""
     return R.orphan_reviews(reviews(spark, data_dir), products(spark, data_dir))
 
 
 def monthly_review_volume(spark, data_dir):
+    """Reviews, reviewers, products and mean rating per UTC month of the review time."""
     return R.monthly_review_volume(reviews(spark, data_dir))
 
 
 def reviewer_activity(spark, data_dir):
+    """Per reviewer: reviews, distinct products, mean rating given and first / last review date."""
     return R.reviewer_activity(reviews(spark, data_dir))
 
 
 def reviewer_rating_bias(spark, data_dir):
+    """How far each reviewer's ratings sit above or below the reviewed products' means."""
     return R.reviewer_rating_bias(reviews(spark, data_dir))
 
 
 def most_helpful_reviews(spark, data_dir):
+    """Per product, the k reviews with the best helpful-vote ratio among well-voted reviews."""
     return R.most_helpful_reviews(reviews(spark, data_dir), k=3, min_votes=5)
 
 
 def review_length_by_rating(spark, data_dir):
+    """Review counts and token-length statistics per star rating."""
     return R.review_length_by_rating(reviews(spark, data_dir))
 
 
 def dedupe_reviews(spark, data_dir):
+    """One row per group of imported copies (equal on all content columns, nulls equal)."""
     return R.dedupe_reviews(reviews(spark, data_dir))
 
 
@@ -97,27 +116,33 @@ def ingest_products(spark, data_dir):
 
 
 def related_product_edges(spark, data_dir):
+    """Distinct ``asin, relation, related_asin`` links with ``known`` = target is in the catalogue."""
     return C.related_product_edges(products(spark, data_dir))
 
 
 def product_related_components(spark, data_dir):
+    """Clusters of products connected by bought-together and also-bought links."""
     return C.product_related_components(products(spark, data_dir))
 
 
 def category_price_stats(spark, data_dir):
+    """Member products, priced products and price range per category path."""
     return C.category_price_stats(products(spark, data_dir))
 
 
 def near_duplicate_reviews(spark, data_dir):
+    """Pairs of reviews (``oid_a < oid_b``) whose distinct-word sets have Jaccard >= threshold."""
     return R.near_duplicate_reviews(reviews(spark, data_dir))
 
 
 def rating_classifier(spark, data_dir):
+    """``oid, p_positive`` for held-out usable reviews (oid ending in hex digit 0 or 1)."""
     from storelens.plans.learning import rating_classifier as classify
     return classify(reviews(spark, data_dir))
 
 
 def review_topics(spark, data_dir):
+    """(``oid, topic, weights`` per review, ``topic, term_rank, term, weight`` per topic)."""
     from storelens.plans.learning import review_topics as topics
     return topics(reviews(spark, data_dir))[0]
 

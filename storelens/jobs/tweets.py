@@ -16,22 +16,27 @@ MERGE_DAY = dt.date(2016, 5, 31)
 
 
 def objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``tweet_objects`` table."""
     return read_table(spark, data_dir, "tweet_objects")
 
 
 def latest_tweet_objects(spark, data_dir):
+    """Current version per key (latest event_time, ties to the greater text) with counts."""
     return T.latest_versions(objects(spark, data_dir))
 
 
 def clean_tweets(spark, data_dir):
+    """``key, text``: the cleaned current version of every stored object."""
     return T.clean_tweets(objects(spark, data_dir))
 
 
 def daily_top_tweet_words(spark, data_dir):
+    """The k most used words of each UTC day, ranks 1..k, ties to the smaller word."""
     return T.daily_top_tweet_words(objects(spark, data_dir), k=10)
 
 
 def approx_tweet_vocabulary(spark, data_dir):
+    """Estimated distinct words per UTC day (HyperLogLog sketch per day)."""
     return T.approx_tweet_vocabulary(objects(spark, data_dir))
 
 

@@ -92,7 +92,8 @@ def parse_buy_lines_with_reason(lines: DataFrame) -> DataFrame:
         "file", "line", "reason")
 
 
-def _split(parsed: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+def split_valid(parsed: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(valid rows typed as ``schema``, quarantine ``file, line, reason``) of parsed lines."""
     valid = parsed.where(F.col("reason").isNull()).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     quarantine = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
@@ -101,12 +102,12 @@ def _split(parsed: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFram
 
 def parse_click_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid clicks with ``CLICK_SCHEMA``, quarantine ``file, line, reason``)."""
-    return _split(parse_click_lines_with_reason(lines), CLICK_SCHEMA)
+    return split_valid(parse_click_lines_with_reason(lines), CLICK_SCHEMA)
 
 
 def parse_buy_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid purchases with ``BUY_SCHEMA``, quarantine ``file, line, reason``)."""
-    return _split(parse_buy_lines_with_reason(lines), BUY_SCHEMA)
+    return split_valid(parse_buy_lines_with_reason(lines), BUY_SCHEMA)
 
 
 def valid_clicks(lines: DataFrame) -> DataFrame:

@@ -334,7 +334,7 @@ def approx_top_clicked_items(spark: SparkSession, clicks: DataFrame, share: floa
 # DuckDB SQL versions.
 _W = f"WITH {VALID_CLICKS_CTE}, {VALID_BUYS_CTE}"
 
-PARSE_SESSION_SUMMARY_SQL = f"""{_W},
+SESSION_SUMMARY_SQL = f"""{_W},
 c AS (SELECT session_id, min(ts) AS first_click, max(ts) AS last_click, count(*) AS clicks,
              count(DISTINCT item_id) AS distinct_items FROM valid_clicks GROUP BY 1),
 b AS (SELECT session_id, count(*) AS buy_lines, sum(price * quantity) AS revenue FROM valid_buys GROUP BY 1)
@@ -343,7 +343,6 @@ SELECT coalesce(c.session_id, b.session_id) AS session_id, first_click, last_cli
        coalesce(buy_lines, 0) AS buy_lines, coalesce(buy_lines, 0) > 0 AS bought,
        CAST(coalesce(revenue, 0) AS BIGINT) AS revenue
 FROM c FULL OUTER JOIN b ON c.session_id = b.session_id"""
-SESSION_SUMMARY_SQL = PARSE_SESSION_SUMMARY_SQL
 
 _SESSIONS = """s AS (SELECT session_id, count(*) AS clicks, min(ts) AS first_click,
        session_id IN (SELECT session_id FROM valid_buys) AS has_buy FROM valid_clicks GROUP BY 1)"""
