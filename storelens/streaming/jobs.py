@@ -14,7 +14,7 @@ from storelens.plans import logs as LP
 from storelens.functions import text as X
 from storelens.plans import tweets as TW
 from storelens.sinks.files import write_key_values, write_word_table
-from storelens.streaming.stores import publish_snapshot, write_changes
+from storelens.streaming.stores import compact_changes, publish_snapshot, write_changes
 
 
 def _start(df_writer, checkpoint: str, trigger: dict | None):
@@ -24,18 +24,29 @@ def _start(df_writer, checkpoint: str, trigger: dict | None):
     return df_writer.start()
 
 
+def _upsert(changes: str, keys, version=("batch_id",), compact_every: int = 100):
+    """foreachBatch function: write the batch's changed rows, compacting every few batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, changes, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_changes(batch.sparkSession, changes, keys, version, upto=batch_id)
+    return write
+
+
 def clean_objects_stream(objects: DataFrame, store: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, compact_every: int = 100) -> StreamingQuery:
     """Clean arriving text objects into a store keyed by object key.
 
     Each batch writes, per key, its newest version (event_time, then raw text) with the cleaned
     text; readers take the newest version per key (``read_clean_store``), so an older version
     arriving late never replaces a newer one, and repeats and replays change nothing.
     """
+    write = _upsert(store, ["key"], ("event_time", "source"), compact_every)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         newest = (batch.groupBy("key").agg(F.max(F.struct("event_time", "text")).alias("v"))
                   .select("key", F.col("v.event_time").alias("event_time"), F.col("v.text").alias("source")))
-        write_changes(newest.withColumn("text", X.clean_text(F.col("source"), "whitespace")), store, batch_id)
+        write(newest.withColumn("text", X.clean_text(F.col("source"), "whitespace")), batch_id)
     return _start(objects.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
@@ -60,7 +71,7 @@ def running_word_counts_stream(objects: DataFrame, saved_totals: DataFrame, snap
 
 
 def hourly_word_counts_stream(objects: DataFrame, changes: str, checkpoint: str,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None, compact_every: int = 100) -> StreamingQuery:
     """Word counts per whole UTC hour of event_time; late rows still count (no watermark).
 
     Update mode: each batch writes the windows and words it changed, with their new totals.
@@ -70,7 +81,7 @@ def hourly_word_counts_stream(objects: DataFrame, changes: str, checkpoint: str,
                            ("window_start",))
     counts = words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts.writeStream.outputMode("update")
-                  .foreachBatch(lambda b, i: write_changes(b, changes, i)),
+                  .foreachBatch(_upsert(changes, ["window_start", "word"], compact_every=compact_every)),
                   checkpoint, trigger)
 
 
@@ -85,7 +96,7 @@ def click_counts_stream(lines: DataFrame, snapshots: str, checkpoint: str, trigg
 
 
 def session_summary_stream(click_lines: DataFrame, buy_lines: DataFrame, changes: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, compact_every: int = 100) -> StreamingQuery:
     """Per-session summaries kept current while click and purchase files arrive.
 
     Both logs are parsed, unioned and aggregated per session in one stateful aggregation
@@ -105,7 +116,7 @@ def session_summary_stream(click_lines: DataFrame, buy_lines: DataFrame, changes
         "session_id", "first_click", "last_click", "clicks", F.size("items").cast("bigint").alias("distinct_items"),
         "buy_lines", (F.col("buy_lines") > 0).alias("bought"), "revenue")
     return _start(summary.writeStream.outputMode("update")
-                  .foreachBatch(lambda b, i: write_changes(b, changes, i)),
+                  .foreachBatch(_upsert(changes, ["session_id"], compact_every=compact_every)),
                   checkpoint, trigger)
 
 

@@ -48,7 +48,7 @@ def test_clean_store_survives_restart(spark, tmp_path):
     src, store, ck = str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "ck")
     os.makedirs(src)
     _drop(spark, OBJECTS_1, OBJ_SCHEMA, src, "p1")
-    _run(SJ.clean_objects_stream(stream_table(spark, src, OBJ_SCHEMA), store, ck, NOW))
+    _run(SJ.clean_objects_stream(stream_table(spark, src, OBJ_SCHEMA), store, ck, NOW, compact_every=1))
     _drop(spark, OBJECTS_2, OBJ_SCHEMA, src, "p2")
     _run(SJ.clean_objects_stream(stream_table(spark, src, OBJ_SCHEMA), store, ck, NOW))
     _run(SJ.clean_objects_stream(stream_table(spark, src, OBJ_SCHEMA), store, ck, NOW))  # nothing new
@@ -103,7 +103,7 @@ def test_session_summary_and_click_counts_streams(spark, tmp_path):
         _drop(spark, c_rows, LINE_SCHEMA, c_src, name)
         _drop(spark, b_rows, LINE_SCHEMA, b_src, name)
         _run(SJ.session_summary_stream(stream_table(spark, c_src, LINE_SCHEMA), stream_table(spark, b_src, LINE_SCHEMA),
-                                       changes, ck, NOW))
+                                       changes, ck, NOW, compact_every=1))
         _run(SJ.click_counts_stream(stream_table(spark, c_src, LINE_SCHEMA), snaps, ck2, NOW))
     clicks = spark.createDataFrame(CLICKS_1 + CLICKS_2, LINE_SCHEMA)
     buys = spark.createDataFrame(BUYS_1 + BUYS_2, LINE_SCHEMA)
@@ -144,3 +144,18 @@ def test_windowed_click_counts_drop_too_late_lines(spark, tmp_path):
     assert got[(10, "7")] == 2 and got[(9, "7")] == 1 and got[(5, "8")] == 1
     assert (1, "9") not in got  # too late: dropped
     assert (13, "7") not in got  # its window is still open
+
+
+def test_change_store_compaction(spark, tmp_path):
+    from storelens.streaming.stores import compact_changes, write_changes
+    root = str(tmp_path / "store")
+    schema = "k string, v long"
+    write_changes(spark.createDataFrame([("a", 1), ("b", 1)], schema), root, 0)
+    write_changes(spark.createDataFrame([("a", 2)], schema), root, 1)
+    compact_changes(spark, root, ["k"])
+    write_changes(spark.createDataFrame([("b", 5), ("c", 1)], schema), root, 2)
+    write_changes(spark.createDataFrame([("a", 3)], schema), root, 3)
+    got = sorted(tuple(r) for r in read_latest(spark, root, ["k"]).collect())
+    assert got == [("a", 3), ("b", 5), ("c", 1)]
+    compact_changes(spark, root, ["k"])
+    assert sorted(tuple(r) for r in read_latest(spark, root, ["k"]).collect()) == got
