@@ -87,12 +87,12 @@ def item_dwell_time(spark, data_dir):
 
 
 def co_clicked_pairs(spark, data_dir):
-    """``item_a, item_b, sessions``: sessions holding both items (each counted once)."""
+    """Pairs of items clicked in the same session, with the number of such sessions."""
     return S.co_occurring_pairs(clicks(spark, data_dir))
 
 
 def co_bought_pairs(spark, data_dir):
-    """``item_a, item_b, sessions``: sessions holding both items (each counted once)."""
+    """Pairs of items bought in the same session, with the number of such sessions."""
     return S.co_occurring_pairs(buys(spark, data_dir))
 
 

@@ -47,3 +47,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_counts_aggregate_map_side(spark, sf001):
     text = plan(clickstream.click_counts(spark, sf001))
     assert "partial_count" in text
+
+
+def test_words_by_rating_scans_once(spark, sf001):
+    text = plan(reviews.top_words_by_rating(spark, sf001))
+    assert text.count("FileScan parquet") == 1
