@@ -51,8 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run of a job."""
-    path = os.path.join(checkpoint_root(spark), "storelens", f"{name}-{uuid.uuid4().hex}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, unique path under the shared checkpoint folder for one run of a job.
+
+    Nothing is created here: Spark's writers and streaming checkpoints create their folders.
+    """
+    return os.path.join(checkpoint_root(spark), "storelens", f"{name}-{uuid.uuid4().hex}")
