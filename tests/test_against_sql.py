@@ -82,3 +82,31 @@ def test_query_equals_sql(spark, sf001, duck, query, sql):
     res = duck.execute(sql)
     assert df.columns == [d[0] for d in res.description]
     assert got == sql_rows(duck, sql)
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "click_counts", "top_success_rates", "success_rate_chain", "parse_click_lines", "parse_buy_lines",
+    "session_summary", "next_item_transitions", "co_clicked_pairs", "item_funnel", "click_log_quality_report",
+    "top_rated_per_category", "top_words_by_rating", "category_review_volume", "dedupe_reviews",
+    "ingest_products", "related_product_edges", "latest_tweet_objects", "clean_tweets", "merge_word_counts"}]
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    import duckdb
+    from conftest import TABLES
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd_dir}/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
+def test_query_equals_sql_on_odd_tables(spark, odd_dir, odd_duck, query, sql):
+    assert rows_of(query(spark, odd_dir)) == sql_rows(odd_duck, sql)
