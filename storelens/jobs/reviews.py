@@ -31,13 +31,28 @@ def rating_histogram(spark, data_dir):
 
 
 def top_rated_per_category(spark, data_dir):
-    """Per category path, every well-reviewed product tied for the highest mean rating."""
-    return R.top_rated_per_category(reviews(spark, data_dir), products(spark, data_dir), min_reviews=100)
+    """Per category path, every well-reviewed product tied for the highest mean rating.
+
+    Also appends the tab-separated report to a fresh work folder (``report/``).
+    """
+    import os
+    from storelens.session import new_work_dir
+    report = os.path.join(new_work_dir(spark, "top-rated-report"), "report")
+    return run_top_rated_per_category(spark, reviews(spark, data_dir), products(spark, data_dir), report)
 
 
 def top_words_by_rating(spark, data_dir):
-    """The k most frequent words in reviews of each star rating, ties to the smaller word."""
-    return R.top_words_by_rating(reviews(spark, data_dir), k=500)
+    """The 500 most frequent words in reviews of each star rating, ties to the smaller word.
+
+    Written as one ``word<TAB>count`` file per rating in a fresh work folder and read back.
+    """
+    import os
+    from pyspark.sql import functions as F
+    from storelens.session import new_work_dir
+    out = os.path.join(new_work_dir(spark, "words-by-rating"), "words")
+    run_top_words_by_rating(spark, reviews(spark, data_dir), out, k=500)
+    back = spark.read.csv(out, sep="\t", schema="word STRING, n BIGINT")
+    return back.select(F.col("rating").cast("int").alias("rating"), "word", "n")
 
 
 def top_words_overall(spark, data_dir):
@@ -101,18 +116,28 @@ def review_length_by_rating(spark, data_dir):
 
 
 def dedupe_reviews(spark, data_dir):
-    """One row per group of imported copies (equal on all content columns, nulls equal)."""
-    return R.dedupe_reviews(reviews(spark, data_dir))
+    """One row per group of imported copies (equal on all content columns, nulls equal),
+    written as a Parquet table in a fresh work folder and read back."""
+    import os
+    from storelens.session import new_work_dir
+    return run_dedupe_reviews(spark, reviews(spark, data_dir), os.path.join(new_work_dir(spark, "dedupe"), "reviews"))
 
 
 def ingest_reviews(spark, data_dir):
-    """Typed review table, read with the declared nested schema."""
-    return R.ingest_reviews(read_table(spark, data_dir, "reviews", schema=REVIEW_SCHEMA))[0]
+    """Typed review table read with the declared nested schema; the table and its quarantine are
+    written to a fresh work folder and the table is read back."""
+    import os
+    from storelens.session import new_work_dir
+    from storelens.sources.tables import table_path
+    return run_ingest_reviews(spark, table_path(data_dir, "reviews"), new_work_dir(spark, "ingest-reviews"))[0]
 
 
 def ingest_products(spark, data_dir):
-    """One row per non-conflicting asin, read with the declared nested schema."""
-    return C.ingest_products(read_table(spark, data_dir, "products", schema=PRODUCT_SCHEMA))[0]
+    """One row per non-conflicting asin read with the declared nested schema; the keyed table and
+    the conflict report are written to a fresh work folder and the table is read back."""
+    from storelens.session import new_work_dir
+    from storelens.sources.tables import table_path
+    return run_ingest_products(spark, table_path(data_dir, "products"), new_work_dir(spark, "ingest-products"))[0]
 
 
 def related_product_edges(spark, data_dir):

@@ -23,13 +23,21 @@ def buys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed click records (the valid lines)."""
-    return clicks(spark, data_dir)
+    """Typed click records: valid lines and the quarantine are written to a fresh work folder and
+    the valid table is read back."""
+    from storelens.session import new_work_dir
+    lines = read_table(spark, data_dir, "click_lines")
+    valid, _ = run_parse_lines(spark, lines, new_work_dir(spark, "parse-clicks"), "click")
+    return spark.read.parquet(valid)
 
 
 def parse_buy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed purchase records (the valid lines)."""
-    return buys(spark, data_dir)
+    """Typed purchase records: valid lines and the quarantine are written to a fresh work folder
+    and the valid table is read back."""
+    from storelens.session import new_work_dir
+    lines = read_table(spark, data_dir, "buy_lines")
+    valid, _ = run_parse_lines(spark, lines, new_work_dir(spark, "parse-buys"), "buy")
+    return spark.read.parquet(valid)
 
 
 def run_parse_lines(spark: SparkSession, lines: DataFrame, output_dir: str, kind: str = "click") -> tuple[str, str]:

@@ -26,8 +26,10 @@ def latest_tweet_objects(spark, data_dir):
 
 
 def clean_tweets(spark, data_dir):
-    """``key, text``: the cleaned current version of every stored object."""
-    return T.clean_tweets(objects(spark, data_dir))
+    """``key, text``: the cleaned current version of every stored object, stored under its key in
+    a fresh keyed store and read back from it."""
+    import os
+    return run_clean_tweets(spark, objects(spark, data_dir), os.path.join(new_work_dir(spark, "clean-store"), "store"))
 
 
 def daily_top_tweet_words(spark, data_dir):
