@@ -20,9 +20,24 @@ def objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tweet_objects")
 
 
+def run_latest_objects(spark: SparkSession, objects_df: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Write the current record per object key as a Parquet table keyed by key.
+
+    Rows are placed in ``bucket=<hash(key) mod buckets>`` folders and sorted by key inside them,
+    so a lookup or a later merge of a set of keys reads only their buckets.
+    """
+    from pyspark.sql import functions as F
+    from storelens.sinks.files import write_table
+    current = T.latest_versions(objects_df).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+    write_table(current.repartition("bucket").sortWithinPartitions("key"), table, partition_by=["bucket"])
+    return spark.read.parquet(table).drop("bucket")
+
+
 def latest_tweet_objects(spark, data_dir):
-    """Current version per key (latest event_time, ties to the greater text) with counts."""
-    return T.latest_versions(objects(spark, data_dir))
+    """Current version per key (latest event_time, ties to the greater text) with delivery and
+    version counts, written as a table keyed by object key in a fresh work folder and read back."""
+    import os
+    return run_latest_objects(spark, objects(spark, data_dir), os.path.join(new_work_dir(spark, "latest-objects"), "table"))
 
 
 def clean_tweets(spark, data_dir):
