@@ -1,7 +1,7 @@
 """Iterative graph operators on edge DataFrames: connected components and random-surfer rank.
 
 Each iteration is a join plus an aggregation; the driver only receives one or two numbers per
-iteration (how many labels changed, the largest change), observed while the step is written.  Every iteration's result is written
+iteration (how many labels changed, the largest change), from a small job over the written step.  Every iteration's result is written
 as a table in the session's checkpoint folder and read back: the next iteration refers to the
 previous result several times, so without the cut the logical plan would grow exponentially,
 and a lost executor never has to recompute more than one step.
@@ -10,7 +10,7 @@ and a lost executor never has to recompute more than one step.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.materialize import materialize
@@ -39,10 +39,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
                .select("id", F.least("label", F.coalesce("ll", "label")).alias("label")))
         new = (new.join(labels.select("id", F.col("label").alias("old")), "id")
                .select("id", "label", (F.col("label") < F.col("old")).alias("_changed")))
-        obs = Observation(f"components-step-{step}")
-        new = materialize(new.observe(obs, F.count(F.when(F.col("_changed"), 1)).alias("changed")),
-                          "components-step").select("id", "label")
-        changed = obs.get["changed"]
+        new = materialize(new, "components-step")
+        changed = new.where("_changed").count()
+        new = new.select("id", "label")
         labels = new
         if changed == 0:
             break
@@ -83,12 +82,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_it
                .join(ranks.select("id", F.col("rank").alias("old")), "id")
                .select("id", "dangling", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        # the convergence statistics are observed while the step is written: no extra job
-        obs = Observation(f"rank-step-{step}")
-        new = new.observe(obs, F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-                          F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"))
         new = materialize(new, "rank-step")
-        stats = obs.get
+        # one small job over the written step (observe() is not used: it leaves the session
+        # unable to ship fitted ML models to tasks afterwards)
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
         ranks = new.select("id", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:

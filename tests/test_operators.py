@@ -94,3 +94,15 @@ def test_page_rank_matches_power_iteration(spark):
         r = 0.15 / n + 0.85 * (r @ p + r[out == 0].sum() / n)
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[k] - r[idx[k]]) / r[idx[k]] for k in names) < 1e-6
+
+
+def test_models_still_score_after_iterative_operators(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+    nd = spark.createDataFrame([("a",), ("b",)], "id string")
+    ed = spark.createDataFrame([("a", "b")], "src string, dst string")
+    assert connected_components(nd, ed).count() == 2
+    page_rank(spark.createDataFrame([("a", "b", 1.0)], "src string, dst string, weight double")).count()
+    train = spark.createDataFrame([(Vectors.dense([0.0]), 0.0), (Vectors.dense([1.0]), 1.0)] * 5, ["features", "label"])
+    model = LogisticRegression(maxIter=5).fit(train)
+    assert model.transform(train).count() == 10
