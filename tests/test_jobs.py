@@ -143,3 +143,16 @@ def test_review_stats_in_sql_equals_dataframe(spark, sf001):
     a = sorted(tuple(r) for r in R.review_stats(df).collect())
     b = sorted(tuple(r) for r in R.review_stats_sql(df).collect())
     assert a == b
+
+
+def test_command_line_click_counts(tmp_path):
+    import subprocess
+    import sys
+    logs = tmp_path / "clicks"
+    logs.mkdir()
+    (logs / "a.dat").write_text("1,2014-04-01T10:00:00.000Z,9,0\n2,2014-04-01T10:00:00.000Z,9,0\n3,x,10\nshort\n")
+    out = tmp_path / "out"
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-m", "storelens", "--master", "local[2]", "click-counts", str(logs), str(out)],
+                   check=True, cwd=root, timeout=300, capture_output=True)
+    assert _lines(str(out)) == ["10\t1", "9\t2"]
