@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from storelens.session import new_work_dir
+from storelens.sources.paths import delete_tree
 
 
 def materialize(df: DataFrame, name: str = "step") -> DataFrame:
@@ -14,6 +15,29 @@ def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     Later plans start from the written files: they neither recompute the input nor carry its
     lineage, and a lost executor only re-reads files.  One write job, no cache to release.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return StepTables(df.sparkSession, name).save("table", df)
+
+
+class StepTables:
+    """The written intermediate tables of one run of an iterative job.
+
+    ``save`` writes a table and returns it read back.  Saving again under the same name first
+    writes the new table and then removes the folder of the one it replaces, so a long run keeps
+    only its latest step on shared storage.  ``drop`` removes a table that is no longer read.
+    Only folders made by this object are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._job, self._made = spark, job, {}
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        path = new_work_dir(self._spark, f"{self._job}-{name}")
+        df.write.parquet(path)
+        self.drop(name)
+        self._made[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            if name in self._made:
+                delete_tree(self._spark, self._made.pop(name))

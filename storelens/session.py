@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,20 +31,15 @@ def build_session(app_name: str = "storelens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, which every executor must reach.
 
-    On a cluster this must be set to storage every executor can reach.  In local mode only,
-    a private temporary folder is created and registered when the setting is missing.
+    It is part of how a session is built, like the master, so it is not chosen here: a session
+    without it cannot run jobs that write intermediate tables.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
-        root = tempfile.mkdtemp(prefix="storelens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("this job writes intermediate tables: build the session with spark.checkpoint.dir "
+                         "set to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(root)
     return root
 

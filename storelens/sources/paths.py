@@ -23,3 +23,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p))
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
