@@ -30,6 +30,7 @@ from storelens.operators.materialize import StepTables
 LEAST_REVISIT = 100  # bytes; smaller payloads are stored again rather than referred to
 RECORDS_PER_ARCHIVE = 1000
 BATCH_BYTES = 8 << 20
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}  # half the time for archives about a tenth larger
 
 ARC_FIELDS = {
     "1": ["url", "ip", "date", "type", "length"],
@@ -174,7 +175,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, first_by: st
     typed = files.join(revisits.hint("shuffle_hash"), F.substring_index("path", "/", -1) == revisits["archive"], "left")
     # the text writer stores the bytes as they are; with its line end a record ends in two line breaks
     (typed.select("path", "content", "revisits").mapInArrow(convert, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(warc_path))
+     .write.options(lineSep="\r\n", compression="gzip", maxRecordsPerFile=RECORDS_PER_ARCHIVE, **FAST_GZIP).text(warc_path))
     steps.drop("records", "first")
 
 
