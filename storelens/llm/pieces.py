@@ -15,6 +15,7 @@ characters; only a single word (text without a space) longer than that is held w
 
 from __future__ import annotations
 
+import heapq
 import os
 
 import numpy as np
@@ -27,6 +28,7 @@ from storelens.sources.tables import read_table
 
 SPACE = "▁"  # how pieces write a space
 CHUNK = 1 << 18
+LONG_WORD = 1024  # characters; a longer word has an agenda of its own, which takes n log n steps
 _NONE = PairTable.NONE
 
 
@@ -117,10 +119,14 @@ class PieceCodec:
         look(np.flatnonzero(after >= 0))
         size = np.diff(np.append(begins, n))
         part = np.searchsorted(first, begins, "right") - 1
-        many = size > 1
+        limit = np.uint64(int(dropout * 2**32))
+        for k in np.flatnonzero(size > LONG_WORD):
+            place = int(offsets[part[k]]) + int(begins[k] - first[part[k]])
+            word = slice(begins[k], begins[k] + size[k])
+            symbol[word] = self._merge_long(symbol[word].tolist(), place, int(keys[part[k]]), int(limit))
+        many = (size > 1) & (size <= LONG_WORD)
         size, part, places = size[many], part[many], spread(begins[many], size[many])
         heads = np.cumsum(size) - size
-        limit = np.uint64(int(dropout * 2**32))
         while len(size):
             best = np.minimum.reduceat(order.take(places), heads)
             live = np.flatnonzero(best != _NONE)
@@ -153,6 +159,41 @@ class PieceCodec:
             look(np.concatenate([right, left[left >= 0]]))
         return self._emit(points, symbol, first, lengths)
 
+    def _merge_long(self, symbol: list[int], place: int, key: int, limit: int) -> list[int]:
+        """The same merges for one word, which begins at ``place``, with a heap as its agenda."""
+        n, known, every = len(symbol), {}, (1 << 64) - 1
+        after, before, entry = [*range(1, n), -1], list(range(-1, n - 1)), [every] * n
+        agenda: list[int] = []
+
+        def look(at):
+            pair = symbol[at], symbol[after[at]]
+            if pair not in known:
+                known[pair] = int(self._pairs.get(*np.array(pair)[:, None])[0])
+            entry[at] = known[pair] | (at << self._id_bits)
+            if entry[at] != every:
+                heapq.heappush(agenda, entry[at])
+
+        for at in range(n - 1):
+            look(at)
+        while agenda:
+            best = heapq.heappop(agenda)
+            at = (best & ((1 << (64 - self._id_bits)) - 1)) >> self._id_bits
+            if entry[at] != best:  # one of its symbols was merged in the meantime
+                continue
+            entry[at], made, gone = every, best & ((1 << self._id_bits) - 1), after[at]
+            if limit:
+                candidate = ((place + at) << 24) ^ ((gone - at) << 56) ^ made
+                if int(mix64(np.array([key ^ (candidate & every)], np.uint64))[0]) >> 32 < limit:
+                    continue
+            symbol[at], symbol[gone], entry[gone] = made, self._gone, every
+            after[at] = after[gone]
+            if after[at] >= 0:
+                before[after[at]] = at
+                look(at)
+            if before[at] >= 0:
+                look(before[at])
+        return symbol
+
     def _emit(self, points, symbol, first, lengths):
         """Ids of the surviving symbols, those without a piece as their UTF-8 bytes."""
         left = np.flatnonzero(symbol != self._gone)
