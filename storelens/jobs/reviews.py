@@ -51,7 +51,7 @@ def top_words_by_rating(spark, data_dir):
     from storelens.session import new_work_dir
     out = os.path.join(new_work_dir(spark, "words-by-rating"), "words")
     run_top_words_by_rating(spark, reviews(spark, data_dir), out, k=500)
-    back = spark.read.csv(out, sep="\t", schema="word STRING, n BIGINT")
+    back = spark.read.csv(out, sep="\t", schema="word STRING, n BIGINT, rating INT")
     return back.select(F.col("rating").cast("int").alias("rating"), "word", "n")
 
 
@@ -169,7 +169,7 @@ def rating_classifier(spark, data_dir):
 def review_topics(spark, data_dir):
     """(``oid, topic, weights`` per review, ``topic, term_rank, term, weight`` per topic)."""
     from storelens.plans.learning import review_topics as topics
-    return topics(reviews(spark, data_dir))[0]
+    return topics(reviews(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -81,8 +81,8 @@ def streaming_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily event-time click counts per item over the click log stream (late lines dropped)."""
+    """Daily event-time click counts per item over the click log stream (late lines dropped), open days included."""
     work = new_work_dir(spark, "windowed-click-counts")
     out, ck = os.path.join(work, "output"), os.path.join(work, "checkpoint")
     _run(SJ.windowed_click_counts_stream(_stream(spark, data_dir, "click_lines"), out, ck, trigger=AVAILABLE_NOW))
-    return spark.read.parquet(out)
+    return read_latest(spark, out, ["window_start", "item_id"])

@@ -11,6 +11,7 @@ throughout, chosen so that a hot session or item never lands whole in one task:
 
 from __future__ import annotations
 
+import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -318,16 +319,16 @@ def approx_session_length_quantiles(clicks: DataFrame, quantiles=(0.5, 0.9, 0.99
 
 
 def approx_top_clicked_items(spark: SparkSession, clicks: DataFrame, share: float = 0.01) -> DataFrame:
-    """Heavy-hitter items: every item with at least ``share`` of all valid clicks, with counts.
+    """Heavy-hitter items: every item with at least ``share`` of all valid clicks, with estimates.
 
-    Counts are exact: the per-item aggregate is partial in every map task, so memory per task is
-    bounded by the items it sees (Spark spills beyond that), and the click total comes from the
-    same aggregate.
+    One pass: a frequent-items sketch of fixed size and the click total come from the same
+    aggregation.  The sketch errs by less than one click in ten thousand of all clicks, so items are
+    taken from three quarters of ``share`` on and none at the limit is missed.
     """
-    counts = clicks.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= F.lit(share * total)).select(
-        "item_id", F.col("n").cast("double").alias("est_clicks"))
+    most = math.ceil(2 / share)  # more items than can reach half the share
+    found = clicks.agg(F.expr(f"approx_top_k(item_id, {most}, 65536)").alias("top"), F.count("*").alias("total"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.lit(0.75 * share) * F.col("total"))
+            .select(F.col("item").alias("item_id"), F.col("count").cast("double").alias("est_clicks")))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -21,8 +21,9 @@ def write_key_values(df: DataFrame, path: str, columns: Sequence[str], order_by:
                      mode: str = "errorifexists") -> None:
     """One headerless ``key<TAB>value`` text file in the given order; by default fails if
     ``path`` exists."""
-    (df.orderBy(*order_by).select(_tsv_line(columns).alias("value"))
-       .coalesce(1).write.mode(mode).text(path))
+    # sorted after the one partition is formed: merging sorted partitions would not keep their order
+    (df.repartition(1).sortWithinPartitions(*order_by).select(_tsv_line(columns).alias("value"))
+       .write.mode(mode).text(path))
 
 
 def write_by_bucket(df: DataFrame, path: str, bucket: str, columns: Sequence[str],
@@ -50,8 +51,8 @@ def append_report(df: DataFrame, path: str, headers: Sequence[str], order_by: Se
         if field.dataType.typeName() in ("array", "struct", "map"):
             c = F.to_json(c)
         cols.append(c.alias(field.name))
-    out = df.orderBy(*order_by).select(*cols).toDF(*headers)
-    (out.coalesce(1).write.mode("append")
+    out = df.repartition(1).sortWithinPartitions(*order_by).select(*cols).toDF(*headers)
+    (out.write.mode("append")
         .csv(path, sep="\t", header=True, escape='"', emptyValue="", nullValue="",
              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
 

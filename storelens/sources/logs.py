@@ -42,7 +42,7 @@ def read_key_values(spark: SparkSession, path: str, key: str = "key", value: str
                     value_type: str = "bigint") -> DataFrame:
     """Read a ``key<TAB>value`` file exactly: the key is everything before the last tab
     (empty keys stay ''), the value is cast to ``value_type``."""
-    lines = spark.read.text(path)
-    m = r"^(.*)\t([^\t]*)\z"
+    lines = spark.read.text(path, lineSep="\n")
+    m = r"(?s)^(.*)\t([^\t]*)\z"
     return lines.select(F.regexp_extract("value", m, 1).alias(key),
                         F.regexp_extract("value", m, 2).cast(value_type).alias(value))

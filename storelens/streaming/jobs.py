@@ -120,13 +120,14 @@ def session_summary_stream(click_lines: DataFrame, buy_lines: DataFrame, changes
                   checkpoint, trigger)
 
 
-def windowed_click_counts_stream(click_lines: DataFrame, output: str, checkpoint: str, window: str = "1 day",
+def windowed_click_counts_stream(click_lines: DataFrame, changes: str, checkpoint: str, window: str = "1 day",
                                  lateness: str = "2 days", trigger: dict | None = None) -> StreamingQuery:
     """Clicks per item in event-time windows; lines later than ``lateness`` behind the newest
-    event seen are dropped, and each window is written once, when the watermark passes it."""
+    event seen are dropped.  Each batch upserts the windows it changed, so a reader of ``changes``
+    also sees the windows that are still open."""
     clicks = LP.valid_clicks(click_lines)
     counts = (clicks.withWatermark("ts", lateness)
               .groupBy(F.window("ts", window).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("clicks"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_id", "clicks"))
-    return _start(counts.writeStream.outputMode("append").format("parquet").option("path", output),
+    return _start(counts.writeStream.outputMode("update").foreachBatch(_upsert(changes, ["window_start", "item_id"])),
                   checkpoint, trigger)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_of, sql_rows
+from table_rows import rows_of, sql_rows
 from storelens.jobs import clickstream, reviews, sessions, streams, tweets
 from storelens.plans import catalog as C
 from storelens.plans import clickstream as CS
@@ -100,7 +100,7 @@ def odd_dir():
 @pytest.fixture(scope="module")
 def odd_duck(odd_dir):
     import duckdb
-    from conftest import TABLES
+    from table_rows import TABLES
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd_dir}/{t}.parquet'")

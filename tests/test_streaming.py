@@ -140,10 +140,10 @@ def test_windowed_click_counts_drop_too_late_lines(spark, tmp_path):
     _run(SJ.windowed_click_counts_stream(stream_table(spark, src, LINE_SCHEMA), out, ck, trigger=NOW))
     _drop(spark, second, LINE_SCHEMA, src, "p2")
     _run(SJ.windowed_click_counts_stream(stream_table(spark, src, LINE_SCHEMA), out, ck, trigger=NOW))
-    got = {(r["window_start"].day, r["item_id"]): r["clicks"] for r in spark.read.parquet(out).collect()}
+    got = {(r["window_start"].day, r["item_id"]): r["clicks"] for r in read_latest(spark, out, ["window_start", "item_id"]).collect()}
     assert got[(10, "7")] == 2 and got[(9, "7")] == 1 and got[(5, "8")] == 1
     assert (1, "9") not in got  # too late: dropped
-    assert (13, "7") not in got  # its window is still open
+    assert got[(13, "7")] == 1  # its window is still open
 
 
 def test_change_store_compaction(spark, tmp_path):
