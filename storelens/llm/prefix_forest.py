@@ -103,7 +103,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = TR
             data, wanted = (np.stack(t.column("vector").to_numpy()) for t in (ours, theirs))
             ids, query_ids = (t.column("id").to_numpy() for t in (ours, theirs))
             forest = PrefixForest(data, trees)
-            for query, own, near in zip(wanted, query_ids, forest.candidates(wanted, int(matches * len(data)))):
+            # a row matches once in each tree at most, so this is k other rows at least, if there are as many
+            least = max(int(matches * len(data)), trees * (k + 1))
+            for query, own, near in zip(wanted, query_ids, forest.candidates(wanted, least)):
                 near = near[ids[near] != own]
                 scores = (data[near] * query).sum(1)
                 best = np.lexsort((ids[near], -scores))[:k] if len(near) <= k else _top(scores, ids[near], k)
