@@ -88,13 +88,22 @@ def run_success_rate_chain(spark: SparkSession, click_lines: DataFrame, buy_line
     clicks_out, buys_out = os.path.join(work_dir, "clicks"), os.path.join(work_dir, "buys")
     write_key_values(P.click_counts(click_lines), clicks_out, ["item_id", "clicks"], [F.asc("item_id")])
     write_key_values(P.purchase_counts(buy_lines), buys_out, ["item_id", "buys"], [F.asc("item_id")])
-    click_back, buy_back = read_counts(spark, clicks_out), read_counts(spark, buys_out)
+    return run_rates_from_counts(spark, clicks_out, buys_out, work_dir)
+
+
+def run_rates_from_counts(spark: SparkSession, clicks_path: str, buys_path: str, output_dir: str, k: int = 10) -> DataFrame:
+    """The k best success rates from two folders of count files; the logs are not read.
+
+    Writes ``rejected/`` and ``top/``, one headerless TSV file, under ``output_dir``; fails if they
+    exist.  Counts of an id that stands in several files or lines of a folder are summed.
+    """
+    click_back, buy_back = read_counts(spark, clicks_path), read_counts(spark, buys_path)
     rejected = (click_back.where(F.col("reason").isNotNull()).withColumn("source", F.lit("clicks"))
                 .unionByName(buy_back.where(F.col("reason").isNotNull()).withColumn("source", F.lit("buys"))))
-    rejected.select("source", "line", "reason").write.mode("errorifexists").parquet(os.path.join(work_dir, "rejected"))
+    rejected.select("source", "line", "reason").write.mode("errorifexists").parquet(os.path.join(output_dir, "rejected"))
     top = P.success_rates_from_count_tables(click_back.where(F.col("reason").isNull()),
-                                            buy_back.where(F.col("reason").isNull()))
-    top_out = os.path.join(work_dir, "top")
+                                            buy_back.where(F.col("reason").isNull()), k)
+    top_out = os.path.join(output_dir, "top")
     write_key_values(top, top_out, ["item_id", "success_rate"], [F.desc("success_rate"), F.asc("item_id")])
     return read_key_values(spark, top_out, "item_id", "success_rate", "double")
 

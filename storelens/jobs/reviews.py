@@ -41,6 +41,27 @@ def top_rated_per_category(spark, data_dir):
     return run_top_rated_per_category(spark, reviews(spark, data_dir), products(spark, data_dir), report)
 
 
+def well_reviewed_products(spark, data_dir, question: str = R.WELL_REVIEWED_PRODUCTS_SQL):
+    """Products with at least 100 reviews and their ratings, or the answer to any other SQL question
+    over the collections ``reviews`` and ``products``."""
+    return R.ask_collections(reviews(spark, data_dir), products(spark, data_dir), question)
+
+
+def reviewer_category_affinity(spark, data_dir):
+    """The category paths that each reviewer reviews most and their mean rating there."""
+    return R.reviewer_category_affinity(reviews(spark, data_dir), products(spark, data_dir))
+
+
+def reviewer_retention(spark, data_dir):
+    """Share of the reviewers who began in a month that still writes in later months."""
+    return R.reviewer_retention(reviews(spark, data_dir))
+
+
+def product_keywords(spark, data_dir):
+    """The ten words that set each product's reviews apart from those of other products."""
+    return R.product_keywords(reviews(spark, data_dir))
+
+
 def top_words_by_rating(spark, data_dir):
     """The 500 most frequent words in reviews of each star rating, ties to the smaller word.
 

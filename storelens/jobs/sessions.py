@@ -79,6 +79,11 @@ def session_time_to_purchase(spark, data_dir):
     return S.session_time_to_purchase(clicks(spark, data_dir), buys(spark, data_dir))
 
 
+def abandoned_session_value(spark, data_dir):
+    """What sessions that left without buying were worth, at the last known price of each item."""
+    return S.abandoned_session_value(clicks(spark, data_dir), buys(spark, data_dir))
+
+
 def unclicked_purchases(spark, data_dir):
     """Bought (session, item) pairs with no click on that item in that session."""
     return S.unclicked_purchases(clicks(spark, data_dir), buys(spark, data_dir))

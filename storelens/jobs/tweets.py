@@ -88,3 +88,15 @@ def run_clean_tweets(spark: SparkSession, objects_df: DataFrame, store: str) ->
     write_changes(newest.withColumn("text", X.clean_text(F.col("source"), "whitespace")), store,
                   int(time.time() * 1000))
     return read_clean_store(spark, store)
+
+
+def run_clean_object_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write the cleaned text of every object below ``input_path`` under its name to ``output_path``.
+
+    An object without surviving words, empty ones included, gives an empty object.  Returns the
+    cleaned objects as read back from the output.
+    """
+    from storelens.sinks.files import write_text_objects
+    from storelens.sources.objects import read_text_objects
+    write_text_objects(T.clean_objects(read_text_objects(spark, input_path)), output_path)
+    return read_text_objects(spark, output_path).select("key", "text")

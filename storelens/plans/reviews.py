@@ -8,13 +8,14 @@ and a product holding a large share of all reviews costs one partial aggregate p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import logs as L
 from storelens.functions import text as X
 from storelens.operators.ranking import best_per_group, top_k, top_k_per_group
+from storelens.sources.collections import register_views
 
 RATINGS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
@@ -94,7 +95,6 @@ FROM reviews GROUP BY asin"""
 
 def review_stats_sql(reviews: DataFrame) -> DataFrame:
     """``review_stats`` written in Spark SQL over the collection registered as view ``reviews``."""
-    from storelens.sources.collections import register_views
     register_views(reviews.sparkSession, reviews=reviews)
     return reviews.sparkSession.sql(REVIEW_STATS_SPARK_SQL)
 
@@ -277,6 +277,56 @@ def ingest_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+WELL_REVIEWED_PRODUCTS_SQL = """
+SELECT p.asin, p.title, p.categories, s.review_count, s.avg_rating
+FROM products p
+JOIN (SELECT asin, count(*) AS review_count, avg(overall) AS avg_rating
+      FROM reviews GROUP BY asin HAVING count(*) >= 100) s ON p.asin = s.asin"""
+
+
+def ask_collections(reviews: DataFrame, products: DataFrame, question: str = WELL_REVIEWED_PRODUCTS_SQL) -> DataFrame:
+    """The answer to a SQL question over the collections, which it calls ``reviews`` and ``products``."""
+    register_views(reviews.sparkSession, reviews=reviews, products=products)
+    return reviews.sparkSession.sql(question)
+
+
+def reviewer_category_affinity(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """The category paths that each reviewer reviews most, ties included, and their mean rating there."""
+    per_product = reviews.groupBy("reviewer_id", "asin").agg(
+        F.count(F.lit(1)).alias("n"), F.count("overall").alias("rated"), F.sum("overall").alias("s"))
+    per_path = per_product.join(asin_paths(products), "asin").groupBy("reviewer_id", "category").agg(
+        F.sum("n").alias("reviews"), F.try_divide(F.sum("s"), F.sum("rated")).alias("avg_rating"))
+    return best_per_group(per_path, "reviewer_id", "reviews")
+
+
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """Per month of first review and later month: the share of those reviewers who wrote in it."""
+    day = L.epoch_seconds_date("unix_review_time")
+    months = reviews.select("reviewer_id", (F.year(day) * 12 + F.month(day) - 1).alias("month")).distinct()
+    joined = F.min("month").over(Window.partitionBy("reviewer_id"))
+    active = (months.withColumn("first", joined).groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    # every member is active in the cohort's own month
+    members = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("first"))
+    return active.withColumn("reviewers", members).select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+        "months_since", "reviewers", "active", (F.col("active") / F.col("reviewers")).alias("retention"))
+
+
+def product_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The k words of each product's reviews that are frequent there and rare among other products.
+
+    A word scores its occurrences times the logarithm of how few products have it; scores are
+    compared at six decimals, ties go to the smaller word.
+    """
+    counts = explode_words(reviews, "review_text", ("asin",)).groupBy("asin", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("having"))
+    total = counts.select(F.count_distinct("asin")).scalar()
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.ln((total + 1) / (F.col("having") + 1)))
+    top = top_k_per_group(scored, "asin", [F.desc(F.round("score", 6)), F.asc("word")], k)
+    return top.select("asin", "rank", "word", "n", "score")
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB SQL versions.
 _PATHS = "ap AS (SELECT DISTINCT asin, c AS category FROM (SELECT asin, unnest(categories) AS c FROM products) WHERE c IS NOT NULL)"
@@ -329,6 +379,29 @@ SELECT ap.category, CAST(year(to_timestamp(r.unix_review_time)) AS INTEGER) AS y
        count(*) AS reviews, avg(r.overall) AS avg_rating
 FROM reviews r JOIN ap USING (asin) GROUP BY 1, 2"""
 
+REVIEWER_CATEGORY_AFFINITY_SQL = f"""
+WITH {_PATHS},
+c AS (SELECT r.reviewer_id, ap.category, count(*) AS reviews, avg(r.overall) AS avg_rating
+      FROM reviews r JOIN ap USING (asin) GROUP BY 1, 2)
+SELECT * FROM c QUALIFY reviews = max(reviews) OVER (PARTITION BY reviewer_id)"""
+
+REVIEWER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT reviewer_id, date_trunc('month', to_timestamp(unix_review_time) AT TIME ZONE 'UTC') AS month FROM reviews),
+f AS (SELECT reviewer_id, min(month) AS cohort FROM m GROUP BY 1),
+s AS (SELECT cohort, count(*) AS reviewers FROM f GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       any_value(reviewers) AS reviewers, count(*) AS active, count(*)::DOUBLE / any_value(reviewers) AS retention
+FROM m JOIN f USING (reviewer_id) JOIN s USING (cohort) GROUP BY ALL"""
+
+PRODUCT_KEYWORDS_SQL = f"""
+WITH {_REVIEW_WORDS},
+c AS (SELECT asin, word, count(*) AS n FROM w GROUP BY 1, 2),
+d AS (SELECT word, count(*) AS having_word FROM c GROUP BY 1),
+s AS (SELECT asin, word, n, n * ln(((SELECT count(DISTINCT asin) FROM c) + 1) / (having_word + 1)) AS score
+      FROM c JOIN d USING (word)),
+r AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY round(score, 6) DESC, word) AS rank FROM s)
+SELECT asin, CAST(rank AS INTEGER) AS rank, word, n, score FROM r WHERE rank <= 10"""
+
 BRAND_RATING_SUMMARY_SQL = """
 WITH b AS (SELECT DISTINCT asin, brand FROM products WHERE brand IS NOT NULL)
 SELECT b.brand, count(DISTINCT r.asin) AS products, count(*) AS reviews, avg(r.overall) AS avg_rating

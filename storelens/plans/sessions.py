@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storelens.functions import logs as L
 from storelens.operators.pairs import pairs_within_groups
 from storelens.operators.ranking import top_k, top_k_per_group
-from storelens.operators.sequence import with_next
+from storelens.operators.sequence import with_latest, with_next
 from storelens.plans.logs import VALID_BUYS_CTE, VALID_CLICKS_CTE
 
 def _one():
@@ -95,6 +95,22 @@ def session_time_to_purchase(clicks: DataFrame, buys: DataFrame) -> DataFrame:
                               "clicks_before_buy")
 
 
+def abandoned_session_value(clicks: DataFrame, buys: DataFrame) -> DataFrame:
+    """What the items clicked in sessions without a purchase cost, at each item's last known price.
+
+    A price is known from the item's purchases in any session up to the session's last click; a
+    price of 0 means unknown.
+    """
+    seen = clicks.groupBy("session_id", "item_id").agg(F.max("ts").alias("ts"))
+    left = (seen.groupBy("session_id").agg(F.max("ts").alias("ts"))
+            .join(buys.select("session_id").distinct(), "session_id", "left_anti"))
+    items = seen.drop("ts").join(left, "session_id")
+    priced = with_latest(items, buys.where(F.col("price") > 0), "item_id", "ts", "price")
+    return priced.groupBy("session_id").agg(
+        F.max("ts").alias("last_click"), F.count(F.lit(1)).alias("items"), F.count("price").alias("priced_items"),
+        F.coalesce(F.sum("price"), _zero()).cast("bigint").alias("value"))
+
+
 def unclicked_purchases(clicks: DataFrame, buys: DataFrame) -> DataFrame:
     """Bought (session, item) pairs with no click on that item in that session."""
     clicked = clicks.groupBy("session_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
@@ -364,6 +380,15 @@ SELECT c.session_id, min(c.ts) AS first_click, any_value(fb.first_buy) AS first_
        count(*) FILTER (WHERE c.ts <= fb.first_buy) AS clicks_before_buy
 FROM valid_clicks c JOIN fb USING (session_id) GROUP BY 1"""
 
+ABANDONED_SESSION_VALUE_SQL = f"""{_W},
+s AS (SELECT session_id, max(ts) AS last_click FROM valid_clicks
+      WHERE session_id NOT IN (SELECT session_id FROM valid_buys) GROUP BY 1),
+i AS (SELECT DISTINCT session_id, item_id, last_click FROM valid_clicks JOIN s USING (session_id)),
+p AS (SELECT item_id, ts, max(price) AS price FROM valid_buys WHERE price > 0 GROUP BY 1, 2)
+SELECT i.session_id, i.last_click, count(*) AS items, count(p.price) AS priced_items,
+       CAST(coalesce(sum(p.price), 0) AS BIGINT) AS value
+FROM i ASOF LEFT JOIN p ON i.item_id = p.item_id AND i.last_click >= p.ts GROUP BY 1, 2"""
+
 UNCLICKED_PURCHASES_SQL = f"""{_W},
 sc AS (SELECT session_id, count(*) AS session_clicks FROM valid_clicks GROUP BY 1)
 SELECT b.session_id, b.item_id, count(*) AS buy_lines, coalesce(any_value(sc.session_clicks), 0) AS session_clicks

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.sources.paths import open_store
+
 
 def _tsv_line(cols: Sequence[str]) -> Column:
     return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
@@ -81,11 +83,9 @@ def write_text_objects(df: DataFrame, root: str, key: str = "key", text: str = "
     (local disks, HDFS or object stores); rewriting the same key gives the same object, so a
     retried task is harmless.  Keys that are absolute or contain ``..`` segments are refused.
     """
-    root = root.rstrip("/")
-
     def write_partition(rows):
-        import pyarrow.fs as pafs
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        fs, base = open_store(root)
+        fs.create_dir(base, recursive=True)
         for row in rows:
             name = row[key]
             parts = name.split("/")

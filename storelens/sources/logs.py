@@ -34,8 +34,9 @@ def parse_count_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a count file written by a counting job: ``key``, ``n``, ``reason``, ``line``."""
-    return parse_count_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+    """Read the count files of a folder: ``key``, ``n``, ``reason``, ``line``."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return parse_count_lines(lines.withColumnRenamed("value", "line"))
 
 
 def read_key_values(spark: SparkSession, path: str, key: str = "key", value: str = "n",

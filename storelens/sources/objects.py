@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.sources.paths import open_store
+
 WORD_TABLE_SCHEMA = T.StructType([
     T.StructField("word", T.StringType(), True),
     T.StructField("n", T.LongType(), True),
@@ -21,12 +23,39 @@ def object_key(file_path, root: str) -> F.Column:
     return F.when(path.startswith(bare_root), F.substring(path, len(bare_root) + 1, 1 << 30)).otherwise(path)
 
 
+def list_objects(spark: SparkSession, path: str) -> DataFrame:
+    """``key, event_time, size`` of every file below ``path``, except hidden ones.
+
+    A task lists the store folder by folder, so it holds the names of one folder at a time.
+    """
+    def walk(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+        for batch in batches:
+            for root in batch.column("root").to_pylist():
+                fs, base = open_store(root)
+                folders = [base]
+                while folders:
+                    found = [f for f in fs.get_file_info(pafs.FileSelector(folders.pop())) if f.base_name[0] not in "._"]
+                    folders += [f.path for f in found if f.type == pafs.FileType.Directory]
+                    files = [f for f in found if f.type == pafs.FileType.File]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([f.path[len(base) + 1:] for f in files], pa.string()),
+                         pa.array([f.mtime for f in files], pa.timestamp("us", "UTC")),
+                         pa.array([f.size for f in files], pa.int64())], ["key", "event_time", "size"])
+
+    return spark.createDataFrame([(path,)], "root string").mapInArrow(walk, "key string, event_time timestamp, size bigint")
+
+
 def read_text_objects(spark: SparkSession, path: str) -> DataFrame:
     """One row per file below ``path``: ``key`` (relative path), ``event_time`` (modification
-    time) and its whole UTF-8 ``text``."""
+    time) and its whole UTF-8 ``text``, '' for a file without a byte."""
     df = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return df.select(object_key(F.col("_metadata.file_path"), path).alias("key"),
-                     F.col("_metadata.file_modification_time").alias("event_time"), F.col("value").alias("text"))
+    filled = df.select(object_key(F.col("_metadata.file_path"), path).alias("key"),
+                       F.col("_metadata.file_modification_time").alias("event_time"), F.col("value").alias("text"))
+    # Spark's file sources pass over empty files
+    empty = list_objects(spark, path).where("size = 0").select("key", "event_time", F.lit("").alias("text"))
+    return filled.unionByName(empty)
 
 
 def read_word_table(spark: SparkSession, path: str) -> DataFrame:

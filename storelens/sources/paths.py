@@ -29,3 +29,13 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job made itself."""
     p, fs = _fs(spark, path)
     fs.delete(p, True)
+
+
+def open_store(root: str):
+    """The ``pyarrow`` file system of a folder, for use inside tasks, and the folder's path in it."""
+    import pyarrow.fs as pafs
+    if "://" in root:
+        fs, base = pafs.FileSystem.from_uri(root)
+    else:
+        fs, base = pafs.LocalFileSystem(), root.removeprefix("file:")
+    return fs, base.rstrip("/")

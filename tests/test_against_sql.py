@@ -43,6 +43,11 @@ CASES = [
     (sessions.click_log_quality_report, S.CLICK_LOG_QUALITY_REPORT_SQL),
     (sessions.category_conversion, S.CATEGORY_CONVERSION_SQL),
     (sessions.session_item_revisits, S.SESSION_ITEM_REVISITS_SQL),
+    (sessions.abandoned_session_value, S.ABANDONED_SESSION_VALUE_SQL),
+    (reviews.well_reviewed_products, R.WELL_REVIEWED_PRODUCTS_SQL),
+    (reviews.reviewer_category_affinity, R.REVIEWER_CATEGORY_AFFINITY_SQL),
+    (reviews.reviewer_retention, R.REVIEWER_RETENTION_SQL),
+    (reviews.product_keywords, R.PRODUCT_KEYWORDS_SQL),
     (reviews.review_stats, R.REVIEW_STATS_SQL),
     (reviews.rating_histogram, R.RATING_HISTOGRAM_SQL),
     (reviews.top_rated_per_category, R.TOP_RATED_PER_CATEGORY_SQL),
@@ -87,6 +92,7 @@ def test_query_equals_sql(spark, sf001, duck, query, sql):
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "click_counts", "top_success_rates", "success_rate_chain", "parse_click_lines", "parse_buy_lines",
     "session_summary", "next_item_transitions", "co_clicked_pairs", "item_funnel", "click_log_quality_report",
+    "abandoned_session_value", "reviewer_category_affinity", "reviewer_retention", "product_keywords",
     "top_rated_per_category", "top_words_by_rating", "category_review_volume", "dedupe_reviews",
     "ingest_products", "related_product_edges", "latest_tweet_objects", "clean_tweets", "merge_word_counts"}]
 

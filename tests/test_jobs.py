@@ -131,7 +131,7 @@ def test_write_text_objects_exact_names(spark, tmp_path):
     write_text_objects(df, root)
     write_text_objects(df, root)  # rewriting is harmless
     back = {r["key"]: r["text"] for r in read_text_objects(spark, root).collect()}
-    assert back == {"a.txt": "x y ", "plus+sign.txt": "z "}  # an empty object is not read back as a row
+    assert back == {"a.txt": "x y ", "sub/b c.txt": "", "plus+sign.txt": "z "}
     assert (tmp_path / "objects" / "sub" / "b c.txt").read_text() == ""
     with pytest.raises(Exception):
         write_text_objects(spark.createDataFrame([("../escape.txt", "x")], "key string, text string"), root)
@@ -156,3 +156,30 @@ def test_command_line_click_counts(tmp_path):
     subprocess.run([sys.executable, "-m", "storelens", "--master", "local[2]", "click-counts", str(logs), str(out)],
                    check=True, cwd=root, timeout=300, capture_output=True)
     assert _lines(str(out)) == ["10\t1", "9\t2"]
+
+
+def test_clean_object_files_keeps_every_name(spark, tmp_path):
+    raw, cleaned = tmp_path / "raw", str(tmp_path / "cleaned")
+    (raw / "day").mkdir(parents=True)
+    (raw / "day" / "one.txt").write_text("The RED fox!\n")
+    (raw / "wordless").write_text("the 12")
+    (raw / "empty").write_text("")
+    want = {"day/one.txt": "red fox ", "wordless": "", "empty": ""}
+    assert {r["key"]: r["text"] for r in JT.run_clean_object_files(spark, str(raw), cleaned).collect()} == want
+    again = JT.run_clean_object_files(spark, cleaned, str(tmp_path / "again"))
+    assert {r["key"]: r["text"] for r in again.collect()} == want
+
+
+def test_rates_from_count_files(spark, tmp_path):
+    from storelens.jobs.clickstream import run_rates_from_counts
+    clicks, buys, out = tmp_path / "clicks", tmp_path / "buys", str(tmp_path / "out")
+    (clicks / "april").mkdir(parents=True)
+    buys.mkdir()
+    (clicks / "a.tsv").write_text("1\t3\n2\t4\r\nbroken\n", newline="")
+    (clicks / "april" / "b.tsv").write_text("1\t1\n3\t0\n")
+    (buys / "a.tsv").write_text("1\t2\n3\t5\n2\tmany\n")
+    assert [tuple(r) for r in run_rates_from_counts(spark, str(clicks), str(buys), out).collect()] == [("1", 0.5), ("2", 0.0)]
+    rejected = spark.read.parquet(out + "/rejected").collect()
+    assert {(r["source"], r["line"]) for r in rejected} == {("clicks", "broken"), ("buys", "2\tmany")}
+    with pytest.raises(Exception, match="(?i)exists"):
+        run_rates_from_counts(spark, str(clicks), str(buys), out)
