@@ -13,14 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.skew import join_facts
+
 
 def pairs_within_groups(df: DataFrame, group: str, item: str, block: int = 1024,
                         left: str = "item_a", right: str = "item_b") -> DataFrame:
     """One row ``group, left, right`` per group and pair of distinct items with left < right."""
     members = df.select(group, item).where(F.col(item).isNotNull()).distinct()
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_m"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(block))).cast("int")
-    placed = (members.join(sizes, group)
+    large = members.groupBy(group).agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") > block)
+    blocks = F.coalesce(F.ceil(F.col("_m") / F.lit(block)), F.lit(1)).cast("int")
+    placed = (join_facts(members, large, group, item, "left")
               .select(group, item, blocks.alias("_nb"))
               .withColumn("_b", F.pmod(F.xxhash64(item), F.col("_nb")).cast("int"))
               .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_nb") - F.lit(1))))

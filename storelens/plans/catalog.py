@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.graph import connected_components
+from storelens.operators.skew import join_facts
 from storelens.plans.reviews import asin_paths
 
 PRODUCT_COLUMNS = ("asin", "title", "brand", "price", "categories", "related", "description")
@@ -57,7 +58,7 @@ def product_related_components(products: DataFrame, relations=("also_bought", "b
              .join(nodes.withColumnRenamed("id", "src"), "src", "left_semi"))
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select(F.col("id").alias("asin"), "component", "size")
+    return join_facts(labels, sizes, "component", "id").select(F.col("id").alias("asin"), "component", "size")
 
 
 def category_price_stats(products: DataFrame) -> DataFrame:

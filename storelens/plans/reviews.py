@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from storelens.functions import logs as L
 from storelens.functions import text as X
 from storelens.operators.ranking import best_per_group, top_k, top_k_per_group
+from storelens.operators.skew import join_facts
 from storelens.sources.collections import register_views
 
 RATINGS = (1.0, 2.0, 3.0, 4.0, 5.0)
@@ -210,7 +211,7 @@ def reviewer_rating_bias(reviews: DataFrame) -> DataFrame:
     rated = reviews.where(F.col("overall").isNotNull())
     pairs = rated.groupBy("reviewer_id", "asin").agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"))
     means = pairs.groupBy("asin").agg((F.sum("s") / F.sum("n")).alias("product_mean"))
-    joined = pairs.join(means, "asin")
+    joined = join_facts(pairs, means, "asin", "reviewer_id")
     return joined.groupBy("reviewer_id").agg(
         F.sum("n").alias("rated"),
         ((F.sum("s") - F.sum(F.col("n") * F.col("product_mean"))) / F.sum("n")).alias("mean_deviation"))

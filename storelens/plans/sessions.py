@@ -19,6 +19,7 @@ from storelens.functions import logs as L
 from storelens.operators.pairs import pairs_within_groups
 from storelens.operators.ranking import top_k, top_k_per_group
 from storelens.operators.sequence import with_latest, with_next
+from storelens.operators.skew import join_facts
 from storelens.plans.logs import VALID_BUYS_CTE, VALID_CLICKS_CTE
 
 def _one():
@@ -86,7 +87,7 @@ def daily_conversion(clicks: DataFrame, buys: DataFrame) -> DataFrame:
 def session_time_to_purchase(clicks: DataFrame, buys: DataFrame) -> DataFrame:
     """For sessions with clicks and buys: time and clicks until the first purchase."""
     first_buy = buys.groupBy("session_id").agg(F.min("ts").alias("first_buy"))
-    per_session = (clicks.join(first_buy, "session_id")
+    per_session = (join_facts(clicks.select("session_id", "ts"), first_buy, "session_id", "ts")
                    .groupBy("session_id")
                    .agg(F.min("ts").alias("first_click"), F.first("first_buy").alias("first_buy"),
                         F.count(F.when(F.col("ts") <= F.col("first_buy"), 1)).alias("clicks_before_buy")))
@@ -184,7 +185,7 @@ def top_items_by_revenue(buys: DataFrame, k: int = 10) -> DataFrame:
 def buy_only_items(clicks: DataFrame, buys: DataFrame) -> DataFrame:
     """Items bought but never clicked anywhere."""
     bought = buys.groupBy("item_id").agg(F.count(F.lit(1)).alias("buy_lines"), F.min("ts").alias("first_buy"))
-    return bought.join(clicks.select("item_id"), "item_id", "left_anti")
+    return bought.join(clicks.select("item_id").distinct(), "item_id", "left_anti")
 
 
 def daily_item_clicks(clicks: DataFrame) -> DataFrame:
