@@ -187,6 +187,12 @@ def rating_classifier(spark, data_dir):
     return classify(reviews(spark, data_dir))
 
 
+def rating_prediction(spark, data_dir):
+    """The star rating expected of each held-out review, from past ratings alone."""
+    from storelens.plans.learning import rating_prediction as predict
+    return predict(reviews(spark, data_dir))
+
+
 def review_topics(spark, data_dir):
     """(``oid, topic, weights`` per review, ``topic, term_rank, term, weight`` per topic)."""
     from storelens.plans.learning import review_topics as topics

@@ -204,3 +204,9 @@ def category_conversion(spark, data_dir):
 def session_item_revisits(spark, data_dir):
     """Per item: sessions that clicked it two or more times, and how many of those bought it."""
     return S.session_item_revisits(clicks(spark, data_dir), buys(spark, data_dir))
+
+
+def item_association_rules(spark, data_dir):
+    """Which sets of viewed items predict interest in a further item, with confidence and lift."""
+    from storelens.plans.learning import item_association_rules as rules
+    return rules(clicks(spark, data_dir))

@@ -86,3 +86,12 @@ def windowed_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFram
     out, ck = os.path.join(work, "output"), os.path.join(work, "checkpoint")
     _run(SJ.windowed_click_counts_stream(_stream(spark, data_dir, "click_lines"), out, ck, trigger=AVAILABLE_NOW))
     return read_latest(spark, out, ["window_start", "item_id"])
+
+
+def purchase_attribution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the click that led to it, from both logs read as streams."""
+    work = new_work_dir(spark, "purchase-attribution")
+    store, ck = os.path.join(work, "store"), os.path.join(work, "checkpoint")
+    _run(SJ.purchase_attribution_stream(_stream(spark, data_dir, "click_lines"), _stream(spark, data_dir, "buy_lines"),
+                                        store, ck, AVAILABLE_NOW))
+    return SJ.read_attribution(spark, store)

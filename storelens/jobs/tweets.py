@@ -20,24 +20,22 @@ def objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tweet_objects")
 
 
-def run_latest_objects(spark: SparkSession, objects_df: DataFrame, table: str, buckets: int = 64) -> DataFrame:
-    """Write the current record per object key as a Parquet table keyed by key.
+def run_latest_objects(spark: SparkSession, objects_df: DataFrame, table: str, arrival: str) -> DataFrame:
+    """Merge one arrival of notices into the table of current objects and return the whole table.
 
-    Rows are placed in ``bucket=<hash(key) mod buckets>`` folders and sorted by key inside them,
-    so a lookup or a later merge of a set of keys reads only their buckets.
+    ``arrival`` names the notices, for example by their day.  The table keeps one row per object
+    version and arrival, in a folder per arrival: a merge writes its own notices only, and merging
+    an arrival again replaces what it brought before, so nothing is counted twice.
     """
-    from pyspark.sql import functions as F
-    from storelens.sinks.files import write_table
-    current = T.latest_versions(objects_df).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
-    write_table(current.repartition("bucket").sortWithinPartitions("key"), table, partition_by=["bucket"])
-    return spark.read.parquet(table).drop("bucket")
+    T.deliveries_per_version(objects_df).write.mode("overwrite").parquet(os.path.join(table, f"arrival={arrival}"))
+    return T.current_versions(spark.read.parquet(table))
 
 
 def latest_tweet_objects(spark, data_dir):
     """Current version per key (latest event_time, ties to the greater text) with delivery and
-    version counts, written as a table keyed by object key in a fresh work folder and read back."""
-    import os
-    return run_latest_objects(spark, objects(spark, data_dir), os.path.join(new_work_dir(spark, "latest-objects"), "table"))
+    version counts, merged into a fresh table of current objects."""
+    table = os.path.join(new_work_dir(spark, "latest-objects"), "table")
+    return run_latest_objects(spark, objects(spark, data_dir), table, arrival="all")
 
 
 def clean_tweets(spark, data_dir):

@@ -352,6 +352,12 @@ def approx_top_clicked_items(spark: SparkSession, clicks: DataFrame, share: floa
 # DuckDB SQL versions.
 _W = f"WITH {VALID_CLICKS_CTE}, {VALID_BUYS_CTE}"
 
+PURCHASE_ATTRIBUTION_SQL = f"""
+{_W},
+c AS (SELECT session_id, item_id, ts, max(category) AS category FROM valid_clicks GROUP BY 1, 2, 3)
+SELECT b.session_id, b.item_id, b.ts AS buy_ts, b.price, b.quantity, c.ts AS click_ts, c.category AS click_category
+FROM valid_buys b ASOF LEFT JOIN c ON b.session_id = c.session_id AND b.item_id = c.item_id AND b.ts >= c.ts"""
+
 SESSION_SUMMARY_SQL = f"""{_W},
 c AS (SELECT session_id, min(ts) AS first_click, max(ts) AS last_click, count(*) AS clicks,
              count(DISTINCT item_id) AS distinct_items FROM valid_clicks GROUP BY 1),

@@ -19,14 +19,15 @@ from storelens.operators.counting import merge_counts
 from storelens.operators.ranking import top_k_per_group
 
 
-def latest_versions(objects: DataFrame) -> DataFrame:
-    """Current version per key (latest event_time, ties to the greater text) with counts.
-
-    Two-level aggregation: first per (key, event_time), then per key, so a key delivered many
-    times costs one partial row per task.
-    """
+def deliveries_per_version(objects: DataFrame) -> DataFrame:
+    """``key, event_time, n, text``: deliveries of each version of a key, and its greatest text."""
     objects = L.as_utc_instant(objects, "event_time")
-    per_time = objects.groupBy("key", "event_time").agg(F.count(F.lit(1)).alias("n"), F.max("text").alias("text"))
+    return objects.groupBy("key", "event_time").agg(F.count(F.lit(1)).alias("n"), F.max("text").alias("text"))
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """One row per key from rows of ``deliveries_per_version``, which may come from several arrivals."""
+    per_time = versions.groupBy("key", "event_time").agg(F.sum("n").alias("n"), F.max("text").alias("text"))
     return per_time.groupBy("key").agg(
         F.max(F.struct("event_time", "text")).alias("cur"),
         F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("versions")).select(
@@ -34,6 +35,11 @@ def latest_versions(objects: DataFrame) -> DataFrame:
         "deliveries", "versions")
 
 
+def latest_versions(objects: DataFrame) -> DataFrame:
+    """Current version per key (latest event_time, ties to the greater text) with counts."""
+    return current_versions(deliveries_per_version(objects))
+
+
 def clean_objects(objects: DataFrame, text: str = "text") -> DataFrame:
     """Replace ``text`` by its cleaned form: lower-case letters-only non-stop words, each + ' '."""
     return objects.withColumn(text, X.clean_text(F.col(text), "whitespace"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions import logs as L
 from storelens.operators.counting import merge_counts
+from storelens.operators.sequence import with_latest
 from storelens.plans import clickstream as CS
 from storelens.plans import logs as LP
 from storelens.functions import text as X
@@ -131,3 +132,31 @@ def windowed_click_counts_stream(click_lines: DataFrame, changes: str, checkpoin
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_id", "clicks"))
     return _start(counts.writeStream.outputMode("update").foreachBatch(_upsert(changes, ["window_start", "item_id"])),
                   checkpoint, trigger)
+
+
+def purchase_attribution_stream(click_lines: DataFrame, buy_lines: DataFrame, store: str, checkpoint: str,
+                                trigger: dict | None = None) -> StreamingQuery:
+    """Keep the valid clicks and purchases of both arriving logs for ``read_attribution``.
+
+    Each batch writes its own rows only, repeated clicks once.  No line is too late, since the
+    match of a purchase is taken when the store is read.
+    """
+    clicks = LP.valid_clicks(click_lines).select("session_id", "item_id", "ts", "category", F.lit(False).alias("is_buy"))
+    buys = LP.valid_buys(buy_lines).select("session_id", "item_id", "ts", "price", "quantity", F.lit(True).alias("is_buy"))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.where("not is_buy").groupBy("session_id", "item_id", "ts", "is_buy").agg(F.max("category").alias("category"))
+        write_changes(batch.where("is_buy").unionByName(latest, allowMissingColumns=True), store, batch_id)
+    return _start(clicks.unionByName(buys, allowMissingColumns=True).writeStream.foreachBatch(keep), checkpoint, trigger)
+
+
+def read_attribution(spark, store: str) -> DataFrame:
+    """Every purchase of the store with the latest click on its item in its session, at its time or before.
+
+    Of clicks at one instant the greatest category counts; without a click both columns are null.
+    """
+    kept = spark.read.parquet(store).withColumn("visit", F.struct("session_id", "item_id"))
+    clicks = kept.where("not is_buy").select("visit", "ts", F.struct("ts", "category").alias("click"))
+    matched = with_latest(kept.where("is_buy").drop("category", "is_buy", "batch_id"), clicks, "visit", "ts", "click")
+    return matched.select("session_id", "item_id", F.col("ts").alias("buy_ts"), "price", "quantity",
+                          F.col("click.ts").alias("click_ts"), F.col("click.category").alias("click_category"))

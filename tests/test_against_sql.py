@@ -77,6 +77,7 @@ CASES = [
     (streams.hourly_tweet_word_counts, T.HOURLY_TWEET_WORD_COUNTS_SQL),
     (streams.streaming_click_counts, CS.CLICK_COUNTS_SQL),
     (streams.streaming_session_summary, S.SESSION_SUMMARY_SQL),
+    (streams.purchase_attribution_stream, S.PURCHASE_ATTRIBUTION_SQL),
 ]
 
 

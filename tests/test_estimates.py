@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from storelens.jobs import reviews as JR
 from storelens.jobs import sessions as JS
 from storelens.jobs import tweets as JT
 from storelens.plans import logs as LG
+from storelens.plans.learning import item_association_rules, rating_prediction
 
 
 def _within(est: dict, exact: dict):
@@ -89,3 +91,36 @@ def test_rating_classifier_auc(spark, sf001):
     ev = (scored.join(r, "oid").where(F.col("overall").isin(1.0, 2.0, 4.0, 5.0))
           .withColumn("label", (F.col("overall") >= 4).cast("double")))
     assert BinaryClassificationEvaluator(rawPredictionCol="p_positive", labelCol="label").evaluate(ev) >= 0.90
+
+
+def test_rating_prediction_beats_the_mean(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    reviews = JR.reviews(spark, folder).where("overall in (1, 2, 3, 4, 5)")
+    past = reviews.where("unix_review_time % 5 <> 0").agg(F.avg("overall")).first()[0]
+    asked = {r.oid: r.overall for r in reviews.where("unix_review_time % 5 = 0").select("oid", "overall").collect()}
+    got = {r.oid: r.predicted for r in JR.rating_prediction(spark, folder).collect()}
+    assert set(got) == set(asked) and all(1 <= p <= 5 for p in got.values())
+    error = sum((got[i] - y) ** 2 for i, y in asked.items()) ** 0.5
+    assert error <= 0.99 * sum((past - y) ** 2 for y in asked.values()) ** 0.5
+
+
+def test_rating_prediction_without_past_ratings(spark):
+    rows = [("a", "u", "p", 5.0, 10), ("b", "u", "p", 2.5, 11)]
+    reviews = spark.createDataFrame(rows, "oid string, reviewer_id string, asin string, overall double, unix_review_time bigint")
+    assert [tuple(r) for r in rating_prediction(reviews).collect()] == [("a", 3.0)]
+
+
+def test_item_rules_equal_counting_every_set(spark):
+    baskets = {s: {i for i in "abcde" if (s * 7 + ord(i)) % (ord(i) % 4 + 2) == 0} | {"f"} for s in range(60)}
+    clicks = spark.createDataFrame([(s, i) for s, items in baskets.items() for i in items for _ in range(2)], "session_id bigint, item_id string")
+    holding = {c: sum(set(c) <= items for items in baskets.values()) for n in range(1, 7) for c in itertools.combinations("abcdef", n)}
+    expected = {}
+    for items, n in holding.items():
+        if len(items) > 1 and n >= 10:
+            for i in items:
+                rest = tuple(x for x in items if x != i)
+                expected[rest, i] = (n, n / holding[rest], n / holding[rest] / (holding[i,] / 60))
+    got = {(tuple(r.antecedent), r.consequent): (r.sessions, r.confidence, r.lift) for r in item_association_rules(clicks).collect()}
+    assert got == expected and any(len(rest) > 1 for rest, _ in got)
+    assert item_association_rules(clicks.limit(0)).count() == 0
+    assert item_association_rules(clicks, min_sessions=61).count() == 0

@@ -113,6 +113,20 @@ def test_ingest_laws(spark, tmp_path, sf001):
     assert deduped.agg(F.sum("copies")).first()[0] == spark.read.parquet(os.path.join(sf001, "reviews.parquet")).count()
 
 
+def test_arrivals_of_notices_merge_into_the_table_of_current_objects(spark, tmp_path):
+    table = str(tmp_path / "table")
+    monday, tuesday = dt.datetime(2016, 5, 2), dt.datetime(2016, 5, 3)
+
+    def merge(arrival, rows):
+        merged = JT.run_latest_objects(spark, spark.createDataFrame(rows, "key string, event_time timestamp, text string"), table, arrival)
+        return {r.key: (r.text, r.deliveries, r.versions) for r in merged.collect()}
+    merge("first", [("a", tuesday, "new"), ("a", tuesday, "new"), ("b", monday, "b")])
+    late = [("a", monday, "old"), ("a", tuesday, "new"), ("c", monday, "c")]
+    expected = {"a": ("new", 4, 2), "b": ("b", 1, 1), "c": ("c", 1, 1)}
+    assert merge("second", late) == expected
+    assert merge("second", late) == expected  # merged again
+
+
 def test_clean_tweets_store_keeps_newest(spark, tmp_path):
     store = str(tmp_path / "store")
     old = spark.createDataFrame([("k", dt.datetime(2016, 3, 2), "Newer Text"), ("j", dt.datetime(2016, 3, 1), "a b c")],

@@ -159,3 +159,20 @@ def test_change_store_compaction(spark, tmp_path):
     assert got == [("a", 3), ("b", 5), ("c", 1)]
     compact_changes(spark, root, ["k"])
     assert sorted(tuple(r) for r in read_latest(spark, root, ["k"]).collect()) == got
+
+
+def test_purchase_is_matched_again_when_its_click_arrives_late(spark, tmp_path):
+    clicks, buys, store, ck = (str(tmp_path / n) for n in ("clicks", "buys", "store", "ck"))
+    os.makedirs(clicks), os.makedirs(buys)
+
+    def run():
+        _run(SJ.purchase_attribution_stream(stream_table(spark, clicks, LINE_SCHEMA), stream_table(spark, buys, LINE_SCHEMA), store, ck, NOW))
+        return _sorted((r.item_id, r.click_category) for r in SJ.read_attribution(spark, store).collect())
+    bought = "1,2014-04-07T12:00:00.000Z,{},5,1"
+    _drop(spark, [(bought.format(7), "f"), (bought.format(7), "f"), (bought.format(8), "f")], LINE_SCHEMA, buys, "p1")
+    _drop(spark, [("1,2014-04-07T09:00:00.000Z,7,0", "f"), ("1,2014-04-07T13:00:00.000Z,8,0", "f")], LINE_SCHEMA, clicks, "p1")
+    assert run() == [("7", "0"), ("7", "0"), ("8", None)]
+    _drop(spark, [("1,2014-04-07T12:00:00.000Z,7,S", "f"), ("1,2014-04-07T12:00:00.000Z,7,1", "f"),
+                  ("1,2014-04-07T12:00:00.000Z,7,S", "f")], LINE_SCHEMA, clicks, "p2")
+    assert run() == [("7", "S"), ("7", "S"), ("8", None)]
+    assert len(run()) == 3  # nothing new
