@@ -1,6 +1,6 @@
 """Known licence texts and notices by SPDX identifier, as they are commonly written.
 
-Punctuation, case, line breaks, copyright lines and spelling variants need not match a scanned text.
+Punctuation, case, line breaks, copyright statements and spelling variants need not match a scanned text.
 """
 
 LICENSES = {

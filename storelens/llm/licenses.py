@@ -1,7 +1,7 @@
 """Licence scan by digest lookup.
 
 A text and the known licences are brought to one canonical form: lower case, without copyright
-lines, spaces and punctuation, and with one spelling of words that have several.  The SHA-256 digests of
+statements, spaces and punctuation, and with one spelling of words that have several.  The SHA-256 digests of
 whole canonical texts are then joined by hash.  A document is looked up as a whole, for licence
 files, and line by line, for the notice that an article or a source file carries in one line.
 
@@ -17,12 +17,20 @@ from pyspark.sql import functions as F
 from storelens.llm.license_texts import EQUIVALENT_SPELLINGS, LICENSES
 from storelens.sources.tables import read_table
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b|\(c\)|©|all rights reserved\b).*$"
+# Words that follow "copyright" inside licence texts, where a line may begin with it.
+_GOES_ON = (r"(?:and|are|assignment|disclaimer|doctrines|for|holders?|if|in|information|interests?|is|laws?|licen[cs]es?|notices?|of|on|or|owners?|"
+            r"ownership|permission|resulting|retained|rights?|statements?|status|terms|to|treaty|the (?:library|program|software))\b")
+# What a copyright statement on the same line ends before.
+_NOTICE = (r"\b(?:(?:this (?:project|work) is )?licen[cs]ed under|released under|this source code form|permission (?:is hereby|to use)|"
+           r"redistribution and use|everyone is permitted|(?:the )?(?:apache|bsd|isc|mit) licen[cs]e)\b")
+COPYRIGHT_STATEMENT = (
+    r"(?m)(?:\bcopyright[ \t:,]*(?:\(c\)|©|[\[{<]?(?:yyyy|year|[0-9]{4})\b)|\(c\)[ \t]*(?:copyright\b|[0-9]{4}\b)|©"
+    rf"|^[^\p{{L}}\p{{N}}\n]*copyright[ \t]+(?!{_GOES_ON})\p{{L}}).*?(?={_NOTICE}|$)")
 
 
 def canonical(text: Column) -> Column:
     """Only the letters and digits of the canonical form, and its line breaks."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, "")
     for spelling, common in EQUIVALENT_SPELLINGS:
         text = F.replace(text, F.lit(spelling), F.lit(common))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import pytest
 
@@ -145,6 +146,21 @@ def test_licences_in_other_spelling(spark, odd):
     assert licenses.scan_licenses(odd, known).count() == 0
 
 
+def found_licences(spark, texts):
+    """``(key, license, line)`` of everything found in ``texts``, a dict of documents."""
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    return {tuple(r) for r in licenses.scan_licenses(docs, licenses.known_digests(spark)).select("doc_id", "license", "line").collect()}
+
+
+def test_only_copyright_statements_are_left_out_of_licences(spark):
+    mit = licenses.LICENSES["MIT"][-1]
+    texts = {str(width): textwrap.fill(mit, width) for width in range(20, 120)}
+    assert found_licences(spark, texts) == {(width, "MIT", None) for width in texts}
+    notices = ["Copyright 2019 A. Nobody. Licensed under the MIT License.", "(c) 2019 Nobody, Inc. All rights reserved. Released under the MIT License.",
+               "© Nobody. This project is licensed under the MIT License."]
+    assert found_licences(spark, {"x": "\n".join(["Intro", *notices])}) == {("x", "MIT", line) for line in (1, 2, 3)}
+
+
 def test_private_data_by_format_and_by_context(spark, odd):
     # all identifiers are made up for the test
     text = "mail a.b@c-d.org, 10.0.0.256 or 10.0.0.25 card 4111 1111 1111 1111 call +1 (212) 555-0101."
