@@ -1,8 +1,9 @@
 """Licence scan by digest lookup.
 
 A text and the known licences are brought to one canonical form: lower case, without copyright
-statements, spaces and punctuation, and with one spelling of words that have several.  The SHA-256 digests of
-whole canonical texts are then joined by hash.  A document is looked up as a whole, for licence
+statements, spaces and punctuation, with one spelling of words that have several and one name for
+the parties that each project fills in.  The SHA-256 digests of whole canonical texts are then joined
+by hash.  A document is looked up as a whole, for licence
 files, and line by line, for the notice that an article or a source file carries in one line.
 
 Everything runs as built-in Spark functions.  The known digests are a short list in the library,
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.license_texts import EQUIVALENT_SPELLINGS, LICENSES
+from storelens.llm.license_texts import EQUIVALENT_SPELLINGS, EQUIVALENT_WORDINGS, LICENSES, TEXT_DIGESTS
 from storelens.sources.tables import read_table
 
 # Words that follow "copyright" inside licence texts, where a line may begin with it.
@@ -28,22 +29,37 @@ COPYRIGHT_STATEMENT = (
     rf"|^[^\p{{L}}\p{{N}}\n]*copyright[ \t]+(?!{_GOES_ON})\p{{L}}).*?(?={_NOTICE}|$)")
 
 
+def _common_wordings(text: Column) -> Column:
+    for wording, common in EQUIVALENT_WORDINGS:
+        text = F.regexp_replace(text, wording, common)
+    return text
+
+
 def canonical(text: Column) -> Column:
     """Only the letters and digits of the canonical form, and its line breaks."""
     text = F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, "")
     for spelling, common in EQUIVALENT_SPELLINGS:
         text = F.replace(text, F.lit(spelling), F.lit(common))
-    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
+    return _common_wordings(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", ""))
 
 
 def _whole(text: Column) -> Column:
-    return F.sha2(F.replace(text, F.lit("\n"), F.lit("")), 256)
+    """The digest of a canonical text; wordings may go over its line breaks."""
+    return F.sha2(_common_wordings(F.replace(text, F.lit("\n"), F.lit(""))), 256)
+
+
+def text_digest(text: Column) -> Column:
+    """The digest by which a whole text is looked up, as in ``TEXT_DIGESTS``."""
+    return _whole(canonical(text))
+
 
+def known_digests(spark: SparkSession, licenses: dict[str, list[str]] = LICENSES, digests: dict[str, list[str]] = TEXT_DIGESTS) -> DataFrame:
+    """``license, digest`` of every known text, and of the long ones that are known by digest alone."""
+    def rows(known: dict[str, list[str]], column: str) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(x).alias(column)) for name, xs in known.items() for x in xs))
+        return spark.range(1).select(F.inline(pairs))
 
-def known_digests(spark: SparkSession, licenses: dict[str, list[str]] = LICENSES) -> DataFrame:
-    """``license, digest`` of every known text."""
-    known = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, texts in licenses.items() for text in texts))
-    return spark.range(1).select(F.inline(known)).select("license", _whole(canonical(F.col("text"))).alias("digest")).distinct()
+    return rows(licenses, "text").select("license", text_digest(F.col("text")).alias("digest")).union(rows(digests, "digest")).distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -152,6 +152,23 @@ def found_licences(spark, texts):
     return {tuple(r) for r in licenses.scan_licenses(docs, licenses.known_digests(spark)).select("doc_id", "license", "line").collect()}
 
 
+def test_full_licence_texts_with_and_without_heading(spark):
+    body = licenses.LICENSES["MIT"][-1].removeprefix("MIT License ")
+    texts = {"bare": f"Copyright (c) 2020 Nobody\n\n{body}\n", "headed": f"The MIT License (MIT)\n\nCopyright (c) 2020 Nobody\n\n{body}\n"}
+    want = {(key, "MIT", None) for key in texts} | {(key, "MIT", 2 if key == "bare" else 4) for key in texts}
+    assert found_licences(spark, texts) == want
+    folder = "/usr/share/common-licenses"  # of Debian and its relatives
+    names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only",
+             "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    if not os.path.isdir(folder):
+        pytest.skip(f"no licence texts in {folder}")
+    texts = {}
+    for name in names:
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            texts[name] = file.read()
+    assert {(key, name) for key, name, line in found_licences(spark, texts) if line is None} == set(names.items())
+
+
 def test_only_copyright_statements_are_left_out_of_licences(spark):
     mit = licenses.LICENSES["MIT"][-1]
     texts = {str(width): textwrap.fill(mit, width) for width in range(20, 120)}
