@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers are recognised by their f
 They are the seeds.  The words beside a seed and the form of the seed (its letters and digits
 without their values) induce lexical patterns, and other tokens of digits or with an ``@`` that
 stand in the same patterns are candidates.  Patterns and instances form a graph that Spark scores in
-rounds: a pattern is as good as its instances, a candidate as good as its patterns.  Where a pattern
-ends up with high confidence, its candidates are reported as further spans of its kind.  Contexts
+rounds until the scores settle: a pattern is as good as its instances, a candidate half as good as its
+best pattern, so no pattern can vouch for itself.  Where a pattern ends up with high confidence, its
+candidates are reported as further spans of its kind.  Contexts
 that personal data merely happen to stand in also hold other things, score low and discover nothing.
 
 Every text is read once, whole; only spans and candidates with their contexts go on from there.
@@ -29,7 +30,8 @@ from storelens.sources.tables import read_table
 KINDS = ["email", "ip", "card", "phone"]
 CONFIDENCE = 0.9  # of a pattern that may discover identifiers
 SUPPORT = 5  # different seeds that such a pattern was induced by, at least
-ROUNDS = 4
+TRUST = 0.5  # what a candidate keeps of its best pattern's confidence; below 1, so that scores settle by the share of seeds
+SETTLED = 1e-6  # largest change of a confidence in the last round
 CHUNK = 4 << 20
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -146,8 +148,9 @@ def score_patterns(seen: DataFrame, steps: StepTables) -> DataFrame:
     """``pattern, kind, confidence`` of the patterns that seeds induce.
 
     ``seen`` has a row ``kind, value, pattern`` for each occurrence; ``kind`` is null for candidates.
-    Confidence is the mean score of a pattern's different values.  A seed scores 1, a candidate what
-    its best pattern of that kind has reached in the round before.
+    Confidence is the mean score of a pattern's different values.  A seed scores 1, a candidate
+    ``TRUST`` times the confidence of its best pattern of that kind.  Each round at least halves the
+    distance to the one set of scores for which this holds.
     """
     edges = steps.save("edges", seen.groupBy("pattern", "value").agg(F.min("kind").alias("kind")))
     induced = edges.groupBy("pattern").agg(F.count("*").alias("n"), *(F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in KINDS))
@@ -155,12 +158,16 @@ def score_patterns(seen: DataFrame, steps: StepTables) -> DataFrame:
                          .where(F.col("seeds") >= SUPPORT))
     open_ = steps.save("open", edges.where("kind is null").select("pattern", "value").join(induced.select("pattern", "kind"), "pattern"))
     scores = steps.save("scores", induced.select("pattern", "kind", (F.col("seeds") / F.col("n")).alias("confidence")))
-    for _ in range(ROUNDS):
-        values = open_.join(scores, ["pattern", "kind"]).groupBy("value", "kind").agg(F.max("confidence").alias("score"))
+    change = 1.0
+    while change > SETTLED:
+        values = open_.join(scores, ["pattern", "kind"]).groupBy("value", "kind").agg((TRUST * F.max("confidence")).alias("score"))
         gained = open_.join(values, ["value", "kind"]).groupBy("pattern", "kind").agg(F.sum("score").alias("gained"))
-        scores = steps.save("scores", induced.join(gained, ["pattern", "kind"], "left").select(
-            "pattern", "kind", ((F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("n")).alias("confidence")))
-    return scores
+        last = scores.select("pattern", "kind", F.col("confidence").alias("last"))
+        confidence = (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("n")
+        scores = steps.save("scores", induced.join(gained, ["pattern", "kind"], "left").join(last, ["pattern", "kind"]).select(
+            "pattern", "kind", confidence.alias("confidence"), F.abs(confidence - F.col("last")).alias("change")))
+        change = scores.agg(F.max("change")).first()[0] or 0.0
+    return scores.drop("change")
 
 
 @F.pandas_udf(StringType())

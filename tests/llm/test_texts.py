@@ -191,6 +191,14 @@ def test_private_data_by_format_and_by_context(spark, odd):
     assert all(r.spans == "" for r in private_data.find_private_data(odd).collect())
 
 
+def test_order_numbers_that_are_valid_cards_by_chance_do_not_make_others_cards(spark):
+    # made-up numbers: 5 pass the check digit, 8 do not
+    heads = [f"4{i:02d}000000000000" for i in range(13)]
+    rows = [(i, f"we sent order {head}{(-sum_luhn(head) + (i >= 5)) % 10} today") for i, head in enumerate(heads)]
+    got = {r.doc_id: r for r in private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r.spans for i, r in got.items()} == {i: "card:14:30" if i < 5 else "" for i in range(13)}
+
+
 def sum_luhn(digits: str) -> int:
     """The check sum of a number that still lacks its last digit."""
     return sum(sum(divmod(2 * int(d), 10)) if k % 2 == 0 else int(d) for k, d in enumerate(reversed(digits)))
