@@ -84,13 +84,14 @@ def written(spans: list[tuple[str, int, int]]) -> str:
 
 
 def _form(text: str) -> str:
-    """Digits as 9, and each run of letters as one a."""
-    return re.sub(r"[^\W\d_]+", "a", _DIGIT.sub("9", text))
+    """Digits as 9, and each run of letters as one a; a long form by its digest."""
+    form = re.sub(r"[^\W\d_]+", "a", _DIGIT.sub("9", text))
+    return form if len(form) <= 100 else hashlib.sha256(form.encode(errors="surrogatepass")).hexdigest()
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The form with the word on either side, and with the form of whatever is on either side."""
-    form = _form(text[start:end])[:100]
+    form = _form(text[start:end])
     before, after = text[max(0, start - 60):start].split()[-1:], text[end:end + 60].split()[:1]
     out = []
     for side, near in (("<", before), (">", after)):

@@ -199,6 +199,12 @@ def test_order_numbers_that_are_valid_cards_by_chance_do_not_make_others_cards(s
     assert {i: r.spans for i, r in got.items()} == {i: "card:14:30" if i < 5 else "" for i in range(13)}
 
 
+def test_long_identifiers_share_patterns_only_in_the_same_form():
+    one, same, other = ("1-" * 60 + end for end in ("a1", "b2", "1a"))
+    patterns = [private_data._patterns(text, 0, len(text)) for text in (one, same, other)]
+    assert patterns[0] == patterns[1] and not set(patterns[0]) & set(patterns[2])
+
+
 def sum_luhn(digits: str) -> int:
     """The check sum of a number that still lacks its last digit."""
     return sum(sum(divmod(2 * int(d), 10)) if k % 2 == 0 else int(d) for k, d in enumerate(reversed(digits)))
