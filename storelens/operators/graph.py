@@ -34,12 +34,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                   .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("near")))
         moved = (labels.join(around, "id", "left")
                  .select("id", F.col("label").alias("old"), F.least("label", F.coalesce("near", "label")).alias("label")))
-        jump = moved.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        moved = steps.save("moved", moved)
+        # one row per label that has moved on itself: few, even where most nodes share a label
+        jump = (moved.where("label < id").select(F.col("id").alias("label"), F.col("label").alias("next"))
+                .join(moved.select("label").distinct(), "label"))
+        jump = steps.save("jump", jump)
         label = F.least("label", F.coalesce("next", "label"))
         labels = steps.save("labels", moved.join(jump, "label", "left")
                             .select("id", label.alias("label"), (label < F.col("old")).alias("changed")))
         if labels.where("changed").isEmpty():
-            steps.drop("edges")
+            steps.drop("edges", "moved", "jump")
             return labels.select("id", F.col("label").alias("component"))
 
 
