@@ -15,6 +15,7 @@ from storelens.sources.logs import read_key_values
 from storelens.sources.objects import read_word_table
 from storelens.sources.tables import read_table
 from storelens.streaming import jobs as SJ
+from storelens.streaming.objects import stream_objects
 from storelens.streaming.sources import stream_table
 from storelens.streaming.stores import latest_snapshot_path, read_latest
 
@@ -45,6 +46,16 @@ def clean_tweets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return SJ.read_clean_store(spark, store)
 
 
+def run_clean_arriving_objects(spark: SparkSession, input_path: str, output_path: str, checkpoint: str, trigger: dict | None = AVAILABLE_NOW,
+                               settle_seconds: float = 60) -> None:
+    """Clean the text objects that arrive below ``input_path`` into objects of the same names below ``output_path``.
+
+    By default it ends with the objects that are there; started again with the same ``checkpoint`` it
+    goes on with those written since.  With a trigger such as ``{"processingTime": "1 minute"}`` it runs on.
+    """
+    _run(SJ.clean_object_files_stream(stream_objects(spark, input_path, settle_seconds), output_path, checkpoint, trigger))
+
+
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time word counts (saved totals + every arriving object), the last published snapshot."""
     work = new_work_dir(spark, "running-word-counts")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.operators.materialize import StepTables
 from storelens.sources.paths import open_store
 
 WORD_TABLE_SCHEMA = T.StructType([
@@ -26,25 +29,32 @@ def object_key(file_path, root: str) -> F.Column:
 def list_objects(spark: SparkSession, path: str) -> DataFrame:
     """``key, event_time, size`` of every file below ``path``, except hidden ones.
 
-    A task lists the store folder by folder, so it holds the names of one folder at a time.
+    Folders are listed level by level, each level's folders in parallel, one row per folder.
     """
-    def walk(batches):
+    def entries(batches):
         import pyarrow as pa
         import pyarrow.fs as pafs
+        fs, base = open_store(path)
         for batch in batches:
-            for root in batch.column("root").to_pylist():
-                fs, base = open_store(root)
-                folders = [base]
-                while folders:
-                    found = [f for f in fs.get_file_info(pafs.FileSelector(folders.pop())) if f.base_name[0] not in "._"]
-                    folders += [f.path for f in found if f.type == pafs.FileType.Directory]
-                    files = [f for f in found if f.type == pafs.FileType.File]
+            for folder in batch.column("key").to_pylist():
+                found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                found = [f for f in found if f.base_name[0] not in "._"]
+                for at in range(0, len(found), 10_000):
+                    part = found[at:at + 10_000]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([f.path[len(base) + 1:] for f in files], pa.string()),
-                         pa.array([f.mtime for f in files], pa.timestamp("us", "UTC")),
-                         pa.array([f.size for f in files], pa.int64())], ["key", "event_time", "size"])
+                        [pa.array([f.path[len(base) + 1:] for f in part], pa.string()),
+                         pa.array([f.mtime for f in part], pa.timestamp("us", "UTC")),
+                         pa.array([f.size for f in part], pa.int64()),
+                         pa.array([f.type == pafs.FileType.Directory for f in part])], ["key", "event_time", "size", "is_folder"])
 
-    return spark.createDataFrame([(path,)], "root string").mapInArrow(walk, "key string, event_time timestamp, size bigint")
+    steps = StepTables(spark, "objects")
+    folders, levels = spark.createDataFrame([("",)], "key string"), []
+    while not levels or not folders.isEmpty():
+        listed = folders.repartition(spark.sparkContext.defaultParallelism, "key").mapInArrow(
+            entries, "key string, event_time timestamp, size bigint, is_folder boolean")
+        levels.append(steps.save(f"level-{len(levels)}", listed))
+        folders = levels[-1].where("is_folder").select("key")
+    return reduce(DataFrame.union, levels).where("not is_folder").drop("is_folder")
 
 
 def read_text_objects(spark: SparkSession, path: str) -> DataFrame:

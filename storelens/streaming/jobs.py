@@ -14,7 +14,7 @@ from storelens.plans import clickstream as CS
 from storelens.plans import logs as LP
 from storelens.functions import text as X
 from storelens.plans import tweets as TW
-from storelens.sinks.files import write_key_values, write_word_table
+from storelens.sinks.files import write_key_values, write_text_objects, write_word_table
 from storelens.streaming.stores import compact_changes, publish_snapshot, write_changes
 
 
@@ -51,6 +51,19 @@ def clean_objects_stream(objects: DataFrame, store: str, checkpoint: str,
     return _start(objects.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
+def clean_object_files_stream(objects: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each arriving object's cleaned text as an object of the same name below ``output_path``.
+
+    An object without surviving words, empty ones included, gives an empty object, and a rewritten
+    one is cleaned again.  Writing the same object twice changes nothing, so neither does a batch
+    that is repeated after a stop.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.groupBy("key").agg(F.max_by("text", F.struct("event_time", "text")).alias("text"))
+        write_text_objects(TW.clean_objects(newest), output_path)
+    return _start(objects.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
 def read_clean_store(spark, store: str) -> DataFrame:
     """``key, text`` of the current version of every key in a clean-objects store."""
     from storelens.streaming.stores import read_latest

@@ -1,11 +1,8 @@
-"""Streaming sources: tables of arriving files and raw text objects."""
+"""Streaming source for tables of arriving files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from storelens.sources.objects import object_key
 
 
 def stream_table(spark: SparkSession, path: str, schema, fmt: str = "parquet",
@@ -15,14 +12,3 @@ def stream_table(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
-
-
-def stream_text_objects(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per arriving file below ``path``: ``key`` (relative path), ``event_time`` (the
-    file's modification time) and its whole ``text``."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.load(path)
-    return df.select(object_key(F.col("_metadata.file_path"), path).alias("key"),
-                     F.col("_metadata.file_modification_time").alias("event_time"), F.col("value").alias("text"))

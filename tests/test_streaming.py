@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from storelens.operators.counting import merge_counts
 from storelens.plans import clickstream as CS
@@ -16,7 +17,8 @@ from storelens.plans import tweets as T
 from storelens.sources.objects import read_word_table
 from storelens.sources.logs import read_key_values
 from storelens.streaming import jobs as SJ
-from storelens.streaming.sources import stream_table, stream_text_objects
+from storelens.streaming.objects import stream_objects
+from storelens.streaming.sources import stream_table
 from storelens.streaming.stores import latest_snapshot_path, read_latest
 
 NOW = {"availableNow": True}
@@ -122,12 +124,48 @@ def test_raw_text_object_stream(spark, tmp_path):
              "t 4.txt": "spark\u001fspark works", "a+b.txt": "It is... 123"}
     for k, t in texts.items():
         (src / k).write_text(t, encoding="utf-8")
-    _run(SJ.clean_objects_stream(stream_text_objects(spark, str(src)), store, ck, NOW))
+    time.sleep(1.1)
+    _run(SJ.clean_objects_stream(stream_objects(spark, str(src), 0), store, ck, NOW))
     got = {r["key"]: r["text"] for r in SJ.read_clean_store(spark, store).collect()}
     assert got == {"t1.txt": "rt datafan loving spark ", "sub/t3.txt": "works caf spark ",
                    "t 4.txt": "spark spark works ", "a+b.txt": ""}
 
 
+def test_arriving_objects_are_cleaned_under_their_names_across_a_restart(spark, tmp_path):
+    src, out, ck = tmp_path / "in", tmp_path / "out", str(tmp_path / "ck")
+
+    def put(objects):
+        for name, text in objects.items():
+            (src / name).parent.mkdir(parents=True, exist_ok=True)
+            (src / name).write_text(text, encoding="utf-8")
+
+    def cleaned():
+        return {str(f.relative_to(out)): f.read_text(encoding="utf-8") for f in out.rglob("*") if f.is_file() and not f.name.startswith(".")}
+
+    def wait_for(want):
+        until = time.time() + 60
+        while cleaned() != want and time.time() < until:
+            time.sleep(0.2)
+        assert cleaned() == want
+
+    def start():
+        return SJ.clean_object_files_stream(stream_objects(spark, str(src), 0), str(out), ck, {"processingTime": "1 second"})
+
+    query = start()  # the store does not exist yet
+    put({"a.txt": "Hello #World!", "day one/b+c.txt": "", "day one/the.txt": "the 123"})
+    want = {"a.txt": "hello world ", "day one/b+c.txt": "", "day one/the.txt": ""}
+    wait_for(want)
+    put({"late/empty.txt": "", "a.txt": ""})  # one is new, one is rewritten, both while the stream runs
+    want |= {"late/empty.txt": "", "a.txt": ""}
+    wait_for(want)
+    query.stop()
+    put({"day one/b+c.txt": "spark works", "x/y/z.txt": ""})  # while it is stopped
+    query = start()
+    want |= {"day one/b+c.txt": "spark works ", "x/y/z.txt": ""}
+    wait_for(want)
+    query.stop()
+
+
 def test_windowed_click_counts_drop_too_late_lines(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     os.makedirs(src)
