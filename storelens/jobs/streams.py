@@ -15,6 +15,7 @@ from storelens.sources.logs import read_key_values
 from storelens.sources.objects import read_word_table
 from storelens.sources.tables import read_table
 from storelens.streaming import jobs as SJ
+from storelens.streaming.idle import idle_sessions_stream, read_idle_sessions
 from storelens.streaming.objects import stream_objects
 from storelens.streaming.sources import stream_table
 from storelens.streaming.stores import latest_snapshot_path, read_latest
@@ -91,6 +92,14 @@ def streaming_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest(spark, changes, ["session_id"]).select(*cols)
 
 
+def close_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reported once after 30 quiet minutes, from the click and purchase logs read as streams."""
+    work = new_work_dir(spark, "idle-sessions")
+    store, ck = os.path.join(work, "store"), os.path.join(work, "checkpoint")
+    _run(idle_sessions_stream(_stream(spark, data_dir, "click_lines"), _stream(spark, data_dir, "buy_lines"), store, ck, trigger=AVAILABLE_NOW))
+    return read_idle_sessions(spark, store)
+
+
 def windowed_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily event-time click counts per item over the click log stream (late lines dropped), open days included."""
     work = new_work_dir(spark, "windowed-click-counts")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import time
 
 from storelens.operators.counting import merge_counts
@@ -17,6 +18,7 @@ from storelens.plans import tweets as T
 from storelens.sources.objects import read_word_table
 from storelens.sources.logs import read_key_values
 from storelens.streaming import jobs as SJ
+from storelens.streaming.idle import idle_sessions_stream, read_idle_sessions
 from storelens.streaming.objects import stream_objects
 from storelens.streaming.sources import stream_table
 from storelens.streaming.stores import latest_snapshot_path, read_latest
@@ -166,6 +168,33 @@ def test_arriving_objects_are_cleaned_under_their_names_across_a_restart(spark,
     query.stop()
 
 
+def test_sessions_are_reported_once_when_quiet(spark, tmp_path):
+    clicks, buys, store, ck = (str(tmp_path / name) for name in ("clicks", "buys", "store", "ck"))
+    os.makedirs(clicks), os.makedirs(buys)
+
+    def run():
+        streams = (stream_table(spark, folder, LINE_SCHEMA, max_files_per_trigger=1) for folder in (clicks, buys))
+        _run(idle_sessions_stream(*streams, store, ck, trigger=NOW))
+        return {tuple(r) for r in read_idle_sessions(spark, store).collect()}
+
+    def click(session, time):
+        return f"{session},2014-04-10T{time}:00.000Z,7,0", "f"
+
+    _drop(spark, [click(1, "10:00"), click(1, "10:05"), click(2, "10:20"), ("no line", "f")], LINE_SCHEMA, clicks, "p1")
+    assert run() == set()
+    _drop(spark, [("1,2014-04-10T10:06:00.000Z,7,5,1", "f"), ("3,2014-04-10T10:36:00.000Z,7,5,1", "f")], LINE_SCHEMA, buys, "p2")
+    assert run() == set()  # exactly 30 minutes are not more than 30 minutes
+    _drop(spark, [click(3, "10:37")], LINE_SCHEMA, clicks, "p3")
+    assert run() == {(1, 2, 1, 0)}
+    assert run() == {(1, 2, 1, 0)}  # nothing new
+    _drop(spark, [click(1, "12:00"), click(1, "10:07"), click(2, "10:21")], LINE_SCHEMA, clicks, "p4")  # a late row moves the clock, too
+    assert run() == {(1, 2, 1, 2), (2, 2, 0, 0), (3, 1, 1, 0)}
+    shutil.rmtree(os.path.join(store, "open", "batch=000000000003"))  # as if it had been stopped before its last step
+    last = os.path.join(ck, "commits", "3")
+    os.remove(last), os.remove(os.path.join(ck, "commits", ".3.crc"))
+    assert run() == {(1, 2, 1, 2), (2, 2, 0, 0), (3, 1, 1, 0)}
+
+
 def test_windowed_click_counts_drop_too_late_lines(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     os.makedirs(src)
