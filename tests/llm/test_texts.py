@@ -83,7 +83,7 @@ def test_line_runs_match_brute_force(spark, odd):
     lines = ["a", "bb", "ccc", "line number one", "x y z w v u", "q", "dd"]
     rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(1, 9)))) for i in range(60)]
     gone = [set() for _ in rows]
-    for h in (1, 2, 4, 8):
+    for h in range(1, 10):
         seen = set()
         for (_, text), out in zip(rows, gone):
             own = text.split("\n")
@@ -95,6 +95,10 @@ def test_line_runs_match_brute_force(spark, odd):
     want = {i: "\n".join(x for k, x in enumerate(t.split("\n")) if k not in out) for (i, t), out in zip(rows, gone)}
     got = line_runs.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in got} == want
+    menus = [(1, "Home\nNews\nShop"), (2, "x\nHome\nNews\nShop"), (3, "1\n2\n3\n4\n5\n6\na much longer line here"), (4, "1\n2\n3\n4\n5\n6\na much longer line here"),
+             (5, "6\na much longer line here\n1\n2"), (6, "\n".join(["-"] * 30))]
+    got = line_runs.drop_repeated_lines(spark.createDataFrame(menus, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: menus[0][1], 2: "x", 3: menus[2][1], 4: "", 5: "1\n2", 6: "-"}
     # the repeated row is one document, and no other line is repeated
     kept = line_runs.drop_repeated_lines(odd).collect()
     assert sorted(map(str, (r.text for r in kept))) == sorted(str(t) for _, t, _ in ODD) and all(r.n_removed == 0 for r in kept)
