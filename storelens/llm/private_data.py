@@ -1,7 +1,8 @@
 """Finding personal data: validated formats first, then identifiers in the same contexts.
 
-E-mail addresses, IP addresses, card and phone numbers are recognised by their format and checks.
-They are the seeds.  The words beside a seed and the form of the seed (its letters and digits
+E-mail addresses, IP addresses, card and phone numbers are recognised by their format and checks, and
+secrets (keys, tokens, passwords) as long mixed strings that are assigned to such a name.  They are the
+seeds.  The words beside a seed and the form of the seed (its letters and digits
 without their values) induce lexical patterns, and other tokens of digits or with an ``@`` that
 stand in the same patterns are candidates.  Patterns and instances form a graph that Spark scores in
 rounds until the scores settle: a pattern is as good as its instances, a candidate half as good as its
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,8 +29,9 @@ from storelens.llm.ragged import groups_by_size
 from storelens.operators.materialize import StepTables
 from storelens.sources.tables import read_table
 
-KINDS = ["email", "ip", "card", "phone"]
-CONFIDENCE = 0.9  # of a pattern that may discover identifiers
+BASE = ["email", "ip", "card", "phone"]  # told by their format alone
+KINDS = [*BASE, "secret"]
+CONFIDENCE = 0.75  # of a pattern that may discover identifiers: three of its five values are seeds, at least
 SUPPORT = 5  # different seeds that such a pattern was induced by, at least
 TRUST = 0.5  # what a candidate keeps of its best pattern's confidence; below 1, so that scores settle by the share of seeds
 SETTLED = 1e-6  # largest change of a confidence in the last round
@@ -40,7 +43,10 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_SECRET = re.compile(r"""(?:key|secret|token|passw(?:or)?d|pwd|credentials?)["']?\s{0,9}[:=]\s{0,9}["']?([A-Za-z0-9+/_.=-]{16,})""", re.I)
 _TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*")
+_MIXED = re.compile(r"[A-Za-z0-9]{16,}")
+LEAST_DIGITS, MOST_DIGITS = 9, 19  # of an identifier that is written in several tokens
 _WORD = re.compile(r"\w+")
 
 
@@ -66,7 +72,7 @@ def formats(text: str) -> list[tuple[str, int, int]]:
     found = [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in m[0].split("."))):
                 found.append(("ip", *m.span()))
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
@@ -75,6 +81,9 @@ def formats(text: str) -> list[tuple[str, int, int]]:
         for m in _PHONE.finditer(text) if "+" in text else ():
             if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
                 found.append(("phone", *m.span()))
+        for m in _SECRET.finditer(text):
+            if _DIGIT.search(m[1]) and re.search("[A-Za-z]", m[1]):
+                found.append(("secret", *m.span(1)))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -84,39 +93,75 @@ def written(spans: list[tuple[str, int, int]]) -> str:
 
 
 def _form(text: str) -> str:
-    """Digits as 9, and each run of letters as one a; a long form by its digest."""
-    form = re.sub(r"[^\W\d_]+", "a", _DIGIT.sub("9", text))
+    """Digits as 9, each run of letters as one a, long mixtures of both by their length; a long form by its digest."""
+    text = _MIXED.sub(lambda m: m[0] if m[0].isdigit() or m[0].isalpha() else f"\0{len(m[0])}\0", text)
+    form = re.sub(r"[^\W\d_]+", "a", _DIGIT.sub("9", text)) if "\0" not in text else text
     return form if len(form) <= 100 else hashlib.sha256(form.encode(errors="surrogatepass")).hexdigest()
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The form with the word on either side, and with the form of whatever is on either side."""
-    form = _form(text[start:end])
-    before, after = text[max(0, start - 60):start].split()[-1:], text[end:end + 60].split()[:1]
-    out = []
-    for side, near in (("<", before), (">", after)):
-        word = _WORD.search(near[0].lower()) if near else None
-        out += [f"{side}{word[0] if word else ''} {form}", f"{side}{'9' if near and _DIGIT.search(near[0]) else 'a' if near else ''}: {form}"]
+class _Words:
+    """The words of a text, to find those beside a place."""
+
+    def __init__(self, text: str):
+        self._found = [m.span() for m in _WORD.finditer(text)]
+        self._text, self._starts, self._ends = text, [a for a, _ in self._found], [b for _, b in self._found]
+
+    def beside(self, start: int, end: int) -> Iterator[tuple[str, str | None]]:
+        """The last word that ends before the place and the first that begins after it, if there are any."""
+        for side, k in (("<", bisect_right(self._ends, start) - 1), (">", bisect_left(self._starts, end))):
+            yield side, self._text[slice(*self._found[k])].lower() if 0 <= k < len(self._found) else None
+
+
+def _patterns(text: str, words: _Words, start: int, end: int) -> list[str]:
+    """The form with the word on either side, and with the sort of word on either side."""
+    form, out = _form(text[start:end]), []
+    for side, word in words.beside(start, end):
+        sort = "" if word is None else "9" if _DIGIT.search(word) else "a"
+        word = word or ""
+        out += [f"{side}{word if len(word) <= 100 else _form(word)} {form}", f"{side}{sort}: {form}"]
     return out
 
 
+class _Covered:
+    """Places that are taken, as ranges that do not overlap."""
+
+    def __init__(self, spans=()):
+        self._ranges: list[tuple[int, int]] = []
+        for _, a, b in sorted(spans, key=lambda s: s[1]):
+            if self._ranges and a < self._ranges[-1][1]:
+                self._ranges[-1] = self._ranges[-1][0], max(b, self._ranges[-1][1])
+            else:
+                self._ranges.append((a, b))
+
+    def free(self, start: int, end: int) -> bool:
+        k = bisect_left(self._ranges, (end,))  # ranges from k on begin at or after the end
+        return k == 0 or self._ranges[k - 1][1] <= start
+
+    def take(self, start: int, end: int) -> None:
+        insort(self._ranges, (start, end))
+
+
 def _candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Tokens that could be identifiers, and up to three of them in a row, outside the seeds."""
-    row: list[tuple[int, int]] = []
+    """Tokens outside the seeds that could be identifiers, alone and in rows with as many digits as an identifier."""
+    covered, row = _Covered(taken), []
     for m in _TOKEN.finditer(text):
         start, end = m.span()
         while end > start and not text[end - 1].isalnum():
             end -= 1
         while start < end and not (text[start].isalnum() or text[start] in "+("):
             start += 1
-        if start == end or any(a < end and b > start for _, a, b in taken):
+        if start == end or not covered.free(start, end):
             row = []
             continue
-        row = [*row[-2:], (start, end)] if row and start - row[-1][1] == 1 else [(start, end)]
-        yield from ((first, end) for first, _ in row)
+        yield start, end
+        digits = len(_DIGIT.findall(text, start, end))
+        row = [(a, n + digits) for a, n in row if n + digits <= MOST_DIGITS] if row and start - last == 1 else []
+        yield from ((a, end) for a, n in row if n >= LEAST_DIGITS)
+        row.append((start, digits))
+        last = end
 
 
-_FOUND = ("row bigint, id {}, spans string, digest string, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, "
+_FOUND = ("row bigint, id {}, spans string, digest string, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, n_secret bigint, "
           "seen array<struct<kind:string,start:int,end:int,value:string,patterns:array<string>>>")
 
 
@@ -133,10 +178,11 @@ def _read_texts(batches):
             for text in texts[a:b]:
                 spans = formats(text)
                 base.append(written(spans))
-                digests.append(hashlib.sha256(base[-1].encode()).hexdigest())
+                digests.append(hashlib.sha256(written([s for s in spans if s[0] in BASE]).encode()).hexdigest())
                 counts.append([sum(k == kind for k, _, _ in spans) for kind in KINDS])
-                places = spans + [(None, *c) for c in _candidates(text, spans)] if "@" in text or _DIGIT.search(text) else []
-                seen.append([{"kind": k, "start": s, "end": e, "value": text[s:e], "patterns": _patterns(text, s, e)} for k, s, e in places])
+                words = _Words(text) if "@" in text or _DIGIT.search(text) else None
+                places = spans + [(None, *c) for c in _candidates(text, spans)] if words else []
+                seen.append([{"kind": k, "start": s, "end": e, "value": text[s:e], "patterns": _patterns(text, words, s, e)} for k, s, e in places])
             rows = pa.array(range(row, row + b - a), pa.int64())
             row += b - a
             yield pa.RecordBatch.from_arrays(
@@ -178,8 +224,10 @@ def _with_found(spans, found):
 
     def merge(base, more):
         taken = [(k, int(a), int(b)) for k, a, b in (s.split(":") for s in base.split(",") if s)]
+        covered = _Covered(taken)
         for new in sorted(more, key=lambda s: (s["start"] - s["end"], s["start"])):
-            if all(b <= new["start"] or a >= new["end"] for _, a, b in taken):
+            if covered.free(new["start"], new["end"]):
+                covered.take(new["start"], new["end"])
                 taken.append((new["kind"], int(new["start"]), int(new["end"])))
         return written(taken)
 
@@ -187,10 +235,10 @@ def _with_found(spans, found):
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, n_email, n_ip, n_card, n_phone, base_sha256, spans`` for each row of ``docs``.
+    """``id, n_email, n_ip, n_card, n_phone, n_secret, base_sha256, spans`` for each row of ``docs``.
 
-    The counts and the digest are those of the seeds alone; ``spans`` also lists what the patterns
-    discovered.  Places are characters, the end exclusive.  Repeated rows each have theirs; a null
+    The counts are those of the seeds alone, and the digest is that of the kinds told by their format;
+    ``spans`` also lists what the patterns discovered.  Places are characters, the end exclusive.  Repeated rows each have theirs; a null
     text counts as empty and has no spans.
     """
     steps = StepTables(docs.sparkSession, "private")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import re
 import textwrap
+import time
 
 import pytest
 
@@ -195,6 +198,52 @@ def test_private_data_by_format_and_by_context(spark, odd):
     assert all(r.spans == "" for r in private_data.find_private_data(odd).collect())
 
 
+def plain_formats(text):
+    """The base formats by their plain definition: leftmost matches, failing ones dropped."""
+    def digits(match):
+        return "".join(c for c in match if c.isdigit())
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and sum_luhn(digits(m)[:-1]) % 10 == -int(m[-1]) % 10),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)}
+    found = [(kind, *m.span()) for kind, (pattern, good) in kinds.items() for m in re.finditer(pattern, text) if good(m[0])]
+    return sorted(found, key=lambda s: (s[1], private_data.KINDS.index(s[0])))
+
+
+def test_base_formats_match_their_plain_definition():
+    rng = random.Random(4)
+    parts = ["@", ".", "a", "b-", "%", "+", "1", "25", "255", "0", "4111111111111111", "(", ") ", " ", "-", "é", "x.org", "10.0.0.1", "+49 30 "]
+    hits = 0
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
+        want = plain_formats(text)
+        hits += len(want)
+        assert [s for s in private_data.formats(text) if s[0] in private_data.BASE] == want, text
+    assert hits > 5_000
+
+
+def test_texts_with_very_many_or_very_long_identifiers_take_seconds(spark):
+    rows = [(1, "0" * 5000 + ".0.0.0"), (2, " ".join(f"user{i}@example.org" for i in range(50_000))), (3, "12 " * 50_000), (4, "1.2.3.4," * 50_000)]
+    begin = time.time()
+    got = {r.doc_id: r for r in private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].n_ip == 1 and got[2].n_email == 50_000 and got[4].n_ip == 50_000 and time.time() - begin < 90
+    assert private_data.find_private_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_unseen_secrets_are_discovered_by_their_context(spark):
+    # made-up keys: 40 are assigned to a telling name, 20 only stand where those do, 20 are checksums of files
+    rng = random.Random(8)
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(80)]
+    say = [f'set token = "{k}" there' for k in keys[:40]] + [f"your token {k} there" for k in keys[40:60]] + [f"file checksum {k} ok" for k in keys[60:]]
+    rows = [(i, f"{prose(i, rng.randint(1, 9))} {t}") for i, t in enumerate(say)]
+    got = {r.doc_id: r for r in private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {i for i, t in rows if got[i].spans and all(t[slice(*map(int, s.split(":")[1:]))] == keys[i] for s in got[i].spans.split(","))}
+    assert found >= set(range(40)) and not found & set(range(60, 80))
+    assert len(found & set(range(40, 60))) >= 18
+
+
 def test_order_numbers_that_are_valid_cards_by_chance_do_not_make_others_cards(spark):
     # made-up numbers: 5 pass the check digit, 8 do not
     heads = [f"4{i:02d}000000000000" for i in range(13)]
@@ -205,7 +254,7 @@ def test_order_numbers_that_are_valid_cards_by_chance_do_not_make_others_cards(s
 
 def test_long_identifiers_share_patterns_only_in_the_same_form():
     one, same, other = ("1-" * 60 + end for end in ("a1", "b2", "1a"))
-    patterns = [private_data._patterns(text, 0, len(text)) for text in (one, same, other)]
+    patterns = [private_data._patterns(text, private_data._Words(text), 0, len(text)) for text in (one, same, other)]
     assert patterns[0] == patterns[1] and not set(patterns[0]) & set(patterns[2])
 
 
