@@ -7,9 +7,14 @@ places in text and passage).  So shared runs are counted in bands of diagonals;
 bands that together reach the bound are a region worth aligning, and everything else is ruled out.
 The regions left are verified by an alignment that stays within the band.
 
-Letters A to Z count as lower case; other ASCII characters than letters and digits count as spaces.
+Letters A to Z count as lower case; other ASCII characters than letters and digits count as spaces,
+and a row of them as one.  ``q`` is as large as the bound allows for every passage.
+
+Passages of under ``SHORTEST`` bytes also occur by chance, within other sentences.  They are looked for
+without edits, and only as whole sentences or lines.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -23,36 +28,70 @@ from pyspark.sql.types import BooleanType
 from storelens.llm.ragged import groups_by_size, mix64, spread
 from storelens.sources.tables import read_table
 
-Q = 8
+MOST_Q = 8
 CHUNK = 1 << 21  # bytes of text searched at once
 BLOCK_BYTES = 2 << 20  # bytes of benchmark text that one pass over the documents looks for
-SHORTEST = 24  # bytes; shorter passages also occur by chance
+SHORTEST = 24  # bytes of a passage that may have edits
+SHARED = 1 << 22  # shared runs counted at once
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or 48 <= b <= 57 or b >= 128 else 32 for b in range(256))
 
 
-def fold(text: str) -> bytes:
-    return text.encode().translate(_FOLD)
+_ENDS = b"\n\r.!?:;|\"()[]{}"
+_END = re.compile(rb"""[.!?:;"')\]}]*""")  # belongs to the sentence before it
+_SENTENCES = bytes(10 if b in _ENDS else _FOLD[b] for b in range(256))
+
+
+def fold(data: bytes) -> bytes:
+    """The text in lower case, with single spaces for everything else than letters and digits."""
+    return b" ".join(data.translate(_FOLD).split())
+
 
+def unfolded(data: bytes) -> np.ndarray:
+    """The place in ``data`` of each byte of the folded text."""
+    blank = np.frombuffer(data.translate(_FOLD), np.uint8) == 32
+    return np.flatnonzero(~(blank & np.append(True, blank[:-1])[:len(blank)]))
 
-def _grams(data: bytes) -> np.ndarray:
-    """The ``Q`` bytes from each place on, as one hashed number."""
-    return mix64(np.ndarray((max(0, len(data) - Q + 1),), "<u8", data, 0, (1,)))
+
+def sentences(data: bytes) -> Iterator[tuple[bytes, int, int]]:
+    """``(folded sentence, begin, end)`` of every sentence or line with a letter or digit."""
+    begin = 0
+    for part in data.translate(_SENTENCES).split(b"\n"):
+        words = part.split()
+        if words:
+            yield b" ".join(words), begin + len(part) - len(part.lstrip()), begin + len(part.rstrip())
+        begin += len(part) + 1
+
+
+def _grams(data: bytes, q: int) -> np.ndarray:
+    """The ``q`` bytes from each place on, as one hashed number."""
+    runs = np.ndarray((max(0, len(data) - q + 1),), "<u8", data + bytes(8), 0, (1,))
+    return mix64(runs & np.uint64((1 << 8 * q) - 1))
 
 
 class PassageIndex:
     """The runs of all passages of one block, and the edits that each passage allows."""
 
     def __init__(self, ids: list, texts: list[str], edits: float):
-        kept = [(i, t) for i, t in zip(ids, map(fold, texts)) if len(t) >= SHORTEST]
-        self.ids, self.texts = [i for i, _ in kept], [t for _, t in kept]
-        self.size = np.array([len(t) for t in self.texts], np.int64)
-        # never so many edits that the lemma would ask for no shared run at all
-        self.edits = np.minimum((self.size * edits).astype(np.int64), (self.size - Q) // Q)
-        self.least = self.size - Q + 1 - Q * self.edits
-        runs = np.concatenate([np.zeros(0, np.uint64)] + [_grams(t) for t in self.texts])
+        folded = [fold(t.encode()) for t in texts]
+        kept = [k for k, t in enumerate(folded) if len(t) >= SHORTEST]
+        self.ids, self.texts = ids, folded
+        self._short: dict[bytes, list[tuple[int, list[bytes]]]] = {}  # by their first sentence
+        for k, t in enumerate(folded):
+            if t and len(t) < SHORTEST:
+                parts = [part for part, _, _ in sentences(texts[k].encode())]
+                self._short.setdefault(parts[0], []).append((k, parts))
+        self.size = np.array([len(t) for t in folded], np.int64)
+        self.edits = (self.size * edits).astype(np.int64)
+        # the lemma must ask for one shared run at least
+        q = self.q = int(min([MOST_Q, *(self.size[kept] // (self.edits[kept] + 1))]))
+        if q < 1:
+            raise ValueError("so many edits leave nothing of a passage")
+        self.least = self.size - q + 1 - q * self.edits
+        runs = np.concatenate([np.zeros(0, np.uint64)] + [_grams(folded[k], q) for k in kept])
         order = np.argsort(runs, kind="stable")
-        self.item = np.repeat(np.arange(len(kept)), self.size - Q + 1)[order]
-        self.place = spread(np.zeros(len(kept), np.int64), self.size - Q + 1)[order]
+        count = self.size[kept] - q + 1
+        self.item = np.repeat(np.array(kept, np.int64), count)[order]
+        self.place = spread(np.zeros(len(kept), np.int64), count)[order]
         self.runs, self.first, self.count = np.unique(runs[order], return_index=True, return_counts=True)
         bits = max(12, int(len(runs) * 8).bit_length())
         self._shift = np.uint64(64 - bits)
@@ -64,19 +103,24 @@ class PassageIndex:
 
     def regions(self, data: bytes):
         """``(passage, begin, end)`` of every region of ``data`` that reaches its passage's bound."""
-        grams = _grams(data)
+        grams = _grams(data, self.q)
         at = np.flatnonzero(self._seen.take(self._bucket(grams)))
         if not len(at) or not len(self.runs):
             return
         found = np.minimum(np.searchsorted(self.runs, grams[at]), len(self.runs) - 1)
         true = self.runs[found] == grams[at]
         at, found = at[true], found[true]
-        shared = spread(self.first[found], self.count[found])
-        item = self.item[shared]
-        diagonal = np.repeat(at, self.count[found]) - self.place[shared] + self.size[item]  # not negative
-        width = self.edits[item] + 1
         bands = len(data) + int(self.size.max()) + 2
-        key, count = np.unique(item * bands + diagonal // width, return_counts=True)
+        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for a, b in groups_by_size(self.count[found].tolist(), SHARED):
+            shared = spread(self.first[found[a:b]], self.count[found[a:b]])
+            item = self.item[shared]
+            diagonal = np.repeat(at[a:b], self.count[found[a:b]]) - self.place[shared] + self.size[item]  # not negative
+            part = np.unique(item * bands + diagonal // (self.edits[item] + 1), return_counts=True)
+            keys.append(part[0])
+            counts.append(part[1])
+        key, which = np.unique(np.concatenate(keys), return_inverse=True)
+        count = np.bincount(which, np.concatenate(counts), len(key)).astype(np.int64)
         # a band and the next one, if that is there
         both = count.copy()
         both[:-1] += np.where(key[1:] == key[:-1] + 1, count[1:], 0)
@@ -89,23 +133,38 @@ class PassageIndex:
 
     def search(self, texts: list[str]):
         """``(text, passage, begin, end, edits)`` of every passage found; places are characters."""
-        raw = [fold(t) for t in texts]
+        whole = [t.encode() for t in texts]
+        raw = [fold(t) for t in whole]
         data = b"\0".join(raw) + b"\0"
         starts = np.cumsum([0] + [len(r) + 1 for r in raw])
+        places: dict[int, np.ndarray] = {}
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
         for i, begin, end in self.regions(data):
             for t in range(int(np.searchsorted(starts, begin, "right")) - 1, int(np.searchsorted(starts, min(end, len(data) - 1), "right"))):
                 a, b = max(begin, starts[t]) - starts[t], min(end, starts[t + 1] - 1) - starts[t]
                 hit = self._verify(self.texts[i], raw[t][a:b], int(self.edits[i])) if b - a >= len(self.texts[i]) - self.edits[i] else None
                 if hit:
-                    found.setdefault((t, i), []).append((hit[2], int(a) + hit[0], int(a) + hit[1]))
+                    at = places[t] if t in places else places.setdefault(t, unfolded(whole[t]))
+                    found.setdefault((t, i), []).append((hit[2], int(at[a + hit[0]]), int(at[a + hit[1] - 1]) + 1))
+        if self._short:
+            for t, text in enumerate(whole):
+                for i, a, b in self._whole_sentences(text):
+                    found.setdefault((t, i), []).append((0, a, b))
         for (t, i), hits in found.items():
             taken: list[tuple[int, int]] = []
             for edits, a, b in sorted(hits):  # of overlapping finds the one with the fewest edits
                 if all(b <= x or a >= y for x, y in taken):
                     taken.append((a, b))
-                    whole = texts[t].encode()
-                    yield t, i, len(whole[:a].decode("utf-8", "ignore")), len(whole[:b].decode("utf-8", "ignore")), edits
+                    b = _END.match(whole[t], b).end()
+                    yield t, i, len(whole[t][:a].decode("utf-8", "ignore")), len(whole[t][:b].decode("utf-8", "ignore")), edits
+
+    def _whole_sentences(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """``(passage, begin, end)`` of the short passages that are sentences of a text."""
+        own = list(sentences(text))
+        for k, (first, begin, _) in enumerate(own):
+            for i, parts in self._short.get(first, ()):
+                if [s for s, _, _ in own[k:k + len(parts)]] == parts:
+                    yield i, begin, own[k + len(parts) - 1][2]
 
     @staticmethod
     def _verify(passage: bytes, region: bytes, edits: int) -> tuple[int, int, int] | None:
@@ -164,8 +223,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, id_
     ``benchmark`` with at most the share ``edits`` of its characters changed.
 
     Documents without such a place, null and empty texts have no row.  Repeated document rows each
-    have theirs, repeated passages count once.  Passages of under ``SHORTEST`` bytes are not
-    looked for.
+    have theirs, repeated passages count once.  Passages of under ``SHORTEST`` bytes are found without
+    edits and as whole sentences or lines; those without a letter or digit are not looked for.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     item = benchmark.select(F.col(item_col).alias("item_id")).limit(0)

@@ -144,6 +144,46 @@ def test_passages_are_found_with_edits_and_clean_texts_left_alone(spark, odd):
     assert decontaminate.find_passages(docs, items.limit(0)).count() == 0
 
 
+def fewest_edits(passage, text):
+    """The fewest edits that turn ``passage`` into some part of ``text``, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage, 1):
+        new = [i]
+        for j, other in enumerate(text, 1):
+            new.append(min(row[j - 1] + (letter != other), row[j] + 1, new[j - 1] + 1))
+        row = new
+    return min(row)
+
+
+def test_found_passages_equal_a_full_search():
+    rng = random.Random(9)
+    passages = ["".join(rng.choice("abcd  ") for _ in range(n)) for n in [*range(24, 42), 60, 100]]
+    passages = [" ".join(p.split()) for p in passages]
+    passages = [p for p in passages if len(p) >= decontaminate.SHORTEST]
+    texts = []
+    for _ in range(150):
+        letters = list(rng.choice(passages))
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randrange(len(letters))
+            letters[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "x"])
+        texts.append(" ".join(("xyz " * rng.randint(0, 9) + "".join(letters) + " zyx" * rng.randint(0, 9)).split()))
+    index = decontaminate.PassageIndex(list(range(len(passages))), passages, 0.1)
+    got = {(t, i): edits for t, i, _, _, edits in index.search(texts)}
+    want = {(t, i): n for t, text in enumerate(texts) for i, p in enumerate(passages) if (n := fewest_edits(p, text)) <= len(p) // 10}
+    assert got == want and len({n for n in want.values()}) > 3
+
+
+def test_blanks_take_seconds_and_short_passages_are_whole_sentences(spark):
+    items = [(k, f"The river {WORDS[k % len(WORDS)]}{k} flows {'_' * 20} the sea") for k in range(300)] + [(900, "What is 2 + 2?"), (901, "____"), (902, "tea")]
+    rows = [(1, "-" * 1_000_000), (2, "Quiz: what is 2+2? Think."), (3, "I asked what is 2 + 2 again and drank tea"), (4, "one\nTea!\ntwo"),
+            (5, "the river the0 flows ... the sea"), (6, "ha " * 300_000)]
+    begin = time.time()
+    found = decontaminate.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    exact = {(r.doc_id, r.item_id): rows[r.doc_id - 1][1][r.begin:r.end] for r in found if r.edits == 0}
+    assert exact == {(2, 900): "what is 2+2?", (4, 902): "Tea!", (5, 0): rows[4][1]}
+    assert {r.doc_id for r in found} == {2, 4, 5} and time.time() - begin < 60
+
+
 def test_licences_in_other_spelling(spark, odd):
     mit = licenses.LICENSES["MIT"][-1]
     rows = [(1, "Copyright (c) 2020 Nobody\n" + mit.replace(". ", ".\n").upper()), (2, "Intro.\nReleased under the M.I.T. Licence"), (3, prose(1))]
