@@ -11,7 +11,7 @@ many keys as tokens in its prefix.
 
 What meets under a key is verified on the tokens themselves.  Only links that join documents count,
 so a crowd under one key is first compared with one of its members at a time.  The pairs that are
-still not joined after that are all compared, except those under a key that are joined by then.
+still not joined after that are all compared, by sketches first.
 
 Equal sets are one from the start.  Before tokens are counted, most sets are ruled out by the same
 bound on a smaller scale: of a prefix in hash order a large enough part must be found elsewhere.
@@ -31,6 +31,7 @@ from storelens.sources.tables import read_table
 
 RARE = 8  # sets that share a token which is a key by itself, at most
 STARS = 3  # rounds in which a crowd is compared with one of its members
+SKETCH = 1024  # bits that tell most sets apart
 BLOCK = 1024  # members of a crowd that one task compares with the others
 ROWS = 256
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -134,7 +135,7 @@ def similar_sets(sets: DataFrame, percent: int, steps: StepTables) -> DataFrame:
               .join(sets.select("node", "n"), "node").where(F.size("shared") * 100 >= F.col("n") * percent))
     shared = steps.save("shared", shared)
     index = steps.save("index", _index(shared, percent))
-    crowds = steps.save("crowds", index.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
+    crowds = steps.save("crowds", index.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key"))
     members = steps.save("index", index.join(crowds, "key"))
     held = steps.save("held", shared.select("node", "n", F.col("shared.token").alias("tokens")))
     steps.drop("common", "shared", "crowds")
@@ -163,7 +164,7 @@ def similar_sets(sets: DataFrame, percent: int, steps: StepTables) -> DataFrame:
             met = (placed.join(open_, "key").where("component != centre.component")
                    .select("node", "n", F.col("centre.node").alias("other"), F.col("centre.n").alias("other_n")).where(alike("n", "other_n")))
         else:
-            met = _unjoined(placed.join(open_.select("key"), "key"), steps).where(alike("n", "other_n"))
+            met = _unjoined(placed.join(open_.select("key"), "key"), held, percent, steps)
         pairs = steps.save("pairs", met.select(*ends).distinct())
         new = steps.save(f"links-{star}", verified(pairs))
         links = new if links is None else links.union(new)
@@ -171,23 +172,88 @@ def similar_sets(sets: DataFrame, percent: int, steps: StepTables) -> DataFrame:
             linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
             joined = connected_components(linked, links).withColumnRenamed("id", "node")
             groups = steps.save("groups", held.select("node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    steps.drop("index", "held", "placed", "open", "pairs", "groups")
+    steps.drop("index", "held", "placed", "open", "pairs", "groups", "largest", "outside")
     return links if links is not None else held.sparkSession.createDataFrame([], "src bigint, dst bigint, similarity double")
 
 
-def _unjoined(placed: DataFrame, steps: StepTables) -> DataFrame:
-    """``node, n, other, other_n``: all pairs under a key whose ends are not joined yet.
+def _unjoined(placed: DataFrame, held: DataFrame, percent: int, steps: StepTables) -> DataFrame:
+    """``node, other``: the pairs under a key whose ends are not joined yet and that may be similar.
 
-    Whoever is outside the largest component under its key meets all others there, in blocks.
+    Whoever is outside the largest component under its key meets all others there, in blocks.  Most
+    pairs are told apart by sketches: each token flips one of the bits, so two sets differ in at least
+    as many tokens as their sketches in bits.
     """
-    placed = placed.withColumn("blocks", F.ceil(F.col("members") / BLOCK))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("here"))
-    largest = steps.save("largest", sizes.groupBy("key").agg(F.max_by("component", F.struct("here", "component")).alias("main")))
-    placed = steps.save("outside", placed.join(largest, "key"))
-    others = placed.select("key", "main", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"),
-                           F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    outside = placed.where("component != main").select("key", "node", "n", "component", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
-    return outside.join(others, ["key", "block"]).where("component != other_component and (other_component = main or node < other)")
+    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("here", "component")).alias("main"), F.sum("here").alias("all"), F.max("here").alias("inside"))
+    largest = steps.save("largest", largest.select("key", "main", F.ceil(F.col("all") / BLOCK).alias("blocks"),
+                                                   F.ceil((F.col("all") - F.col("inside")) / BLOCK).alias("outer_blocks")))
+    rows = placed.select("key", "node", "component").join(largest, "key").join(_sketches(held), "node")
+    rows = steps.save("outside", rows)
+    kept = "key", "node", "n", "own", "component", "main", "sketch"
+
+    def dealt(rows: DataFrame, own: str, other: str, outer: bool) -> DataFrame:
+        """Each row in a block of its own side, repeated for the blocks of the other side."""
+        mine = F.pmod(F.xxhash64("node"), F.col(own))
+        every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))
+        names = ("i", "j") if outer else ("j", "i")
+        return rows.select(*kept, mine.alias(names[0]), "blocks", "outer_blocks").select(*kept, names[0], every.alias(names[1]), F.lit(outer).alias("outer"))
+
+    both = dealt(rows.where("component != main"), "outer_blocks", "blocks", True).unionByName(dealt(rows, "blocks", "outer_blocks", False))
+    group = "key", "i", "j"
+
+    def compare(batches):
+        held_back = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held_back is None else pa.concat_tables([held_back, table]).combine_chunks()
+            places = np.stack([table.column(c).to_numpy() for c in group])
+            starts = np.flatnonzero(np.append(True, (places[:, 1:] != places[:, :-1]).any(0)))
+            yield from _near(table, starts, percent)
+            held_back = table.slice(int(starts[-1]))  # may go on in the next batch
+        if held_back is not None:
+            yield from _near(held_back, np.array([0, len(held_back)]), percent)
+
+    met = both.repartition(*(F.col(c) for c in group)).sortWithinPartitions(*group)
+    return met.mapInArrow(compare, "node bigint, other bigint")
+
+
+def _sketches(held: DataFrame) -> DataFrame:
+    """``node, n, own, sketch``: how many tokens no other set has, and on each of ``SKETCH`` bits the parity of the others."""
+    def compute(batches):
+        for batch in batches:
+            found = []
+            for tokens in batch.column("tokens"):
+                bits = (tokens.values.to_numpy().view(np.uint64) % np.uint64(SKETCH)).astype(np.int64)
+                found.append(np.packbits(np.bincount(bits, minlength=SKETCH).astype(np.uint8) & 1).tobytes())
+            own = batch.column("n").to_numpy() - [len(tokens) for tokens in batch.column("tokens")]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("n"), pa.array(own, pa.int64()), pa.array(found, pa.binary())],
+                                             ["node", "n", "own", "sketch"])
+
+    return held.mapInArrow(compute, "node bigint, n bigint, own bigint, sketch binary")
+
+
+def _near(table: pa.Table, starts: np.ndarray, percent: int):
+    """The pairs of each group but the last start's whose sketches and sizes allow the similarity."""
+    if len(starts) < 2:
+        return
+    node, n, own, component, main, outer = (table.column(c).to_numpy() for c in ("node", "n", "own", "component", "main", "outer"))
+    sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(table), -1)
+    pairs = [np.zeros((2, 0), np.int64)]
+    for a, b in zip(starts[:-1], starts[1:]):
+        ours, theirs = a + np.flatnonzero(outer[a:b]), a + np.flatnonzero(~outer[a:b])
+        for at in range(0, len(ours), 256):
+            part = ours[at:at + 256, None]
+            apart = (component[part] != component[theirs]) & ((component[theirs] == main[a]) | (node[part] < node[theirs]))
+            most = (n[part] + n[theirs]) * (100 - percent) // (100 + percent)  # tokens that only one of them may have
+            apart &= np.abs(n[part] - n[theirs]) <= most
+            most = most - own[part] - own[theirs]
+            x, y = np.nonzero(apart & (most >= 0))
+            for bits in (slice(0, 4), slice(None)):  # a few of the bits settle most pairs
+                near = np.bitwise_count(sketch[part[x, 0], bits] ^ sketch[theirs[y], bits]).sum(1, dtype=np.int64) <= most[x, y]
+                x, y = x[near], y[near]
+            pairs.append(np.stack([node[part[x, 0]], node[theirs[y]]]))
+    found = np.unique(np.concatenate(pairs, 1), axis=1)
+    yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["node", "other"])
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
