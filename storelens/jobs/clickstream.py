@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans import clickstream as P
@@ -108,18 +108,9 @@ def run_rates_from_counts(spark: SparkSession, clicks_path: str, buys_path: str,
     return read_key_values(spark, top_out, "item_id", "success_rate", "double")
 
 
-def upsert_click_counts(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
-    """Merge the click log into a fresh totals table in ``runs`` arrivals, in file-name order.
-
-    The files are split into ``runs`` consecutive ranges by name; each range is one merge run,
-    and the first range is presented again at the end to show that reruns change nothing.
-    """
+def upsert_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the click log into a fresh totals table, each file as a version of its own in file-name order."""
     from storelens.plans.upserts import merge_click_files, read_totals
     root = new_work_dir(spark, "click-totals")
-    lines = read_table(spark, data_dir, "click_lines").select("line", "file")
-    # one row per file with its position in name order (files are metadata: few per day)
-    order = lines.select("file").distinct().withColumn("_run", F.ntile(runs).over(Window.orderBy("file")))
-    staged = lines.join(order, "file")
-    for run in list(range(1, runs + 1)) + [1]:
-        merge_click_files(spark, staged.where(F.col("_run") == run).drop("_run"), root)
+    merge_click_files(spark, read_table(spark, data_dir, "click_lines").select("line", "file"), root)
     return read_totals(spark, root)

@@ -2,25 +2,29 @@
 
 Layout of a totals table folder::
 
-    totals/version=N/   the table after the N-th merge (Parquet: item_id, clicks)
-    ledger/version=N/   the files merged by that merge (Parquet: file)
+    counts/merge=N/     what each file of a merge added (Parquet: version, item_id, clicks)
+    totals/version=N/   the table after the last file of that merge (Parquet: item_id, clicks)
+    ledger/merge=N/     the files of that merge and their versions (Parquet: file, version)
+
+Every file is a version of its own, in the order of the file names, also if one merge brings many
+files; the table can be read as it was after any of them.  N is a merge's last version.
 
 The ledger decides what is committed: the current version is the highest one in the ledger.  A
-merge writes ``totals/version=N+1`` first and its ledger entry second, so a job stopped between
-the two leaves an uncommitted folder that the next run simply writes again.  Files already in
-the ledger are skipped, which makes every run safe to repeat.
+merge writes its ledger entry last, so a job stopped before that leaves uncommitted folders that no
+reader looks at and the next merge writes again.  Files already in the ledger are skipped, which
+makes every run safe to repeat.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.functions.logs import drop_trailing_cr, raw_item_id
 from storelens.operators.counting import merge_counts
-from storelens.plans.clickstream import click_counts
 from storelens.sources.paths import exists
 
 LEDGER_SCHEMA = T.StructType([T.StructField("file", T.StringType(), False),
@@ -37,35 +41,40 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_version(spark: SparkSession, root: str) -> int:
-    """Highest committed merge (0 for an empty table)."""
+    """Number of files merged so far (0 for an empty table)."""
     return _ledger(spark, root).agg(F.max("version")).first()[0] or 0
 
 
-def read_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The committed totals table (empty before the first merge)."""
-    v = current_version(spark, root)
-    if v == 0:
+def read_totals(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """The committed totals (empty before the first merge), or those after the file with that ``version``."""
+    current = current_version(spark, root)
+    if current == 0 or version == 0:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(os.path.join(root, "totals", f"version={v}"))
+    if version is None or version >= current:
+        return spark.read.schema(TOTALS_SCHEMA).parquet(os.path.join(root, "totals", f"version={current}"))
+    added = spark.read.parquet(os.path.join(root, "counts")).where(F.col("version") <= version)
+    return added.groupBy("item_id").agg(F.sum("clicks").alias("clicks"))
 
 
 def merge_click_files(spark: SparkSession, lines: DataFrame, root: str) -> int:
     """Merge the click lines of files not yet in the ledger into the totals; return the version.
 
-    ``lines`` has ``line, file``.  Counting is ``click_counts`` on the new files only; the merge
-    adds counts of existing ids and inserts new ids.
+    ``lines`` has ``line, file``.  Lines are counted per file as ``click_counts`` does; counts of
+    existing ids are increased and new ids inserted.
     """
-    ledger = _ledger(spark, root)
-    new_lines = lines.join(ledger.select("file"), "file", "left_anti")
-    new_files = new_lines.select("file").distinct()
-    if new_files.limit(1).count() == 0:
-        return current_version(spark, root)
-    version = current_version(spark, root) + 1
-    totals = merge_counts(read_totals(spark, root).withColumnRenamed("clicks", "n"),
-                          click_counts(new_lines).withColumnRenamed("clicks", "n"), key="item_id")
-    # an existing folder of this version is a leftover of a stopped run: not in the ledger
-    totals.withColumnRenamed("n", "clicks").write.mode("overwrite").parquet(
-        os.path.join(root, "totals", f"version={version}"))
-    new_files.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(
-        os.path.join(root, "ledger", f"version={version}"))
+    ledger, before = _ledger(spark, root), current_version(spark, root)
+    new_lines = lines.join(F.broadcast(ledger.select("file")), "file", "left_anti")
+    # one row per daily file
+    files = new_lines.select("file").distinct().select("file", (F.lit(before) + F.row_number().over(Window.orderBy("file"))).alias("version"))
+    files = spark.createDataFrame(files.collect(), LEDGER_SCHEMA)
+    version = files.agg(F.max("version")).first()[0]
+    if version is None:
+        return before
+    counts = (new_lines.select("file", raw_item_id(drop_trailing_cr("line")).alias("item_id")).where("item_id is not null")
+              .groupBy("file", "item_id").agg(F.count(F.lit(1)).alias("clicks")).join(F.broadcast(files), "file").select("version", "item_id", "clicks"))
+    path = os.path.join(root, "counts", f"merge={version}")
+    counts.write.mode("overwrite").parquet(path)
+    totals = merge_counts(read_totals(spark, root), spark.read.schema(counts.schema).parquet(path), key="item_id", value="clicks")
+    totals.write.mode("overwrite").parquet(os.path.join(root, "totals", f"version={version}"))
+    files.write.mode("overwrite").parquet(os.path.join(root, "ledger", f"merge={version}"))
     return version

@@ -93,6 +93,16 @@ def test_upserts_file_by_file_with_rerun_and_stop(spark, tmp_path, sf001):
     assert got == sorted(tuple(r) for r in CS.click_counts(part).collect())
 
 
+def test_each_file_of_one_merge_is_a_version(spark, tmp_path):
+    # made-up lines; two of the files come with the first merge, both and a third one with the second
+    lines = spark.createDataFrame([("1,t,7", "b"), ("1,t,7", "a"), ("1,t,8", "a"), ("no item", "a"), ("2,t,7\r", "c"), ("2,t,9", "c")], "line string, file string")
+    root = str(tmp_path / "totals")
+    assert U.merge_click_files(spark, lines.where("file < 'c'"), root) == 2 and U.merge_click_files(spark, lines, root) == 3
+    assert U.merge_click_files(spark, lines, root) == 3
+    got = [{r.item_id: r.clicks for r in U.read_totals(spark, root, v).collect()} for v in range(4)]
+    assert got == [{}, {"7": 1, "8": 1}, {"7": 2, "8": 1}, {r.item_id: r.clicks for r in CS.click_counts(lines).collect()}]
+
+
 def test_parse_lines_law_and_quarantine(spark, tmp_path, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "click_lines.parquet"))
     valid_path, q_path = JS.run_parse_lines(spark, lines, str(tmp_path / "parsed"), "click")
