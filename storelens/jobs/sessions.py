@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import logs as LP
 from storelens.plans import sessions as S
+from storelens.plans.credit import category_purchase_credit as category_credit
+from storelens.plans.restated import publish_item_figures, read_item_figures
 from storelens.sinks.files import write_table
 from storelens.sources.tables import read_table
 
@@ -210,3 +212,16 @@ def item_association_rules(spark, data_dir):
     """Which sets of viewed items predict interest in a further item, with confidence and lift."""
     from storelens.plans.learning import item_association_rules as rules
     return rules(clicks(spark, data_dir))
+
+
+def category_purchase_credit(spark, data_dir):
+    """What purchases would be lost without each click category, and their credit shared out by that."""
+    return category_credit(clicks(spark, data_dir), buys(spark, data_dir))
+
+
+def restated_item_figures(spark, data_dir):
+    """Every version of each item's daily clicks, purchases and success rate, published into a fresh table."""
+    from storelens.session import new_work_dir
+    table = new_work_dir(spark, "item-figures")
+    publish_item_figures(spark, read_table(spark, data_dir, "click_lines"), read_table(spark, data_dir, "buy_lines"), table)
+    return read_item_figures(spark, table)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import tweets as T
+from storelens.plans.bursts import word_bursts
 from storelens.session import new_work_dir
 from storelens.sinks.files import write_word_table
 from storelens.sources.tables import read_table
@@ -55,6 +56,11 @@ def approx_tweet_vocabulary(spark, data_dir):
     return T.approx_tweet_vocabulary(objects(spark, data_dir))
 
 
+def tweet_word_bursts(spark, data_dir):
+    """The periods in which a word was used far more than usual."""
+    return word_bursts(objects(spark, data_dir))
+
+
 def merge_word_counts(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -> DataFrame:
     """Saved totals plus one day's objects, written as a new snapshot folder and read back."""
     totals = read_table(spark, data_dir, "word_totals")

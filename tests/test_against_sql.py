@@ -9,6 +9,7 @@ from storelens.jobs import clickstream, reviews, sessions, streams, tweets
 from storelens.plans import catalog as C
 from storelens.plans import clickstream as CS
 from storelens.plans import logs as LG
+from storelens.plans import restated as RF
 from storelens.plans import reviews as R
 from storelens.plans import sessions as S
 from storelens.plans import tweets as T
@@ -44,6 +45,7 @@ CASES = [
     (sessions.category_conversion, S.CATEGORY_CONVERSION_SQL),
     (sessions.session_item_revisits, S.SESSION_ITEM_REVISITS_SQL),
     (sessions.abandoned_session_value, S.ABANDONED_SESSION_VALUE_SQL),
+    (sessions.restated_item_figures, RF.RESTATED_ITEM_FIGURES_SQL),
     (reviews.well_reviewed_products, R.WELL_REVIEWED_PRODUCTS_SQL),
     (reviews.reviewer_category_affinity, R.REVIEWER_CATEGORY_AFFINITY_SQL),
     (reviews.reviewer_retention, R.REVIEWER_RETENTION_SQL),
