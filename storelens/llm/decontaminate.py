@@ -81,7 +81,7 @@ class PassageIndex:
                 parts = [part for part, _, _ in sentences(texts[k].encode())]
                 self._short.setdefault(parts[0], []).append((k, parts))
         self.size = np.array([len(t) for t in folded], np.int64)
-        self.edits = (self.size * edits).astype(np.int64)
+        self.edits = (np.array([len(t.encode()) for t in texts], np.int64) * edits).astype(np.int64)  # of the passage as it is written
         # the lemma must ask for one shared run at least
         q = self.q = int(min([MOST_Q, *(self.size[kept] // (self.edits[kept] + 1))]))
         if q < 1:
