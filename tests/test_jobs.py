@@ -72,7 +72,7 @@ def test_top_rated_report_appends_with_headers(spark, tmp_path):
     assert len(files) == 2
     text = open(files[0], encoding="utf-8").read().splitlines()
     assert text[0] == "categories\tItem title\tnumber of reviews\taverage user rating"
-    assert text[1] == '"[[""Books"",""Maps""]]"\tAtlas\t3\t5.0' or text[1].startswith('"["')
+    assert text[1] == '"[""Books"",""Maps""]"\tAtlas\t3\t5.0'
 
 
 def test_upserts_file_by_file_with_rerun_and_stop(spark, tmp_path, sf001):
