@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.ragged import mix64
@@ -33,6 +33,7 @@ RARE = 8  # sets that share a token which is a key by itself, at most
 STARS = 3  # rounds in which a crowd is compared with one of its members
 SKETCH = 1024  # bits that tell most sets apart
 BLOCK = 1024  # members of a crowd that one task compares with the others
+EARLIER = 8  # keys before the present one under which a pair may have been met already
 ROWS = 256
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SALT = np.uint64(0x5851F42D4C957F2D)
@@ -181,15 +182,17 @@ def _unjoined(placed: DataFrame, held: DataFrame, percent: int, steps: StepTable
 
     Whoever is outside the largest component under its key meets all others there, in blocks.  Most
     pairs are told apart by sketches: each token flips one of the bits, so two sets differ in at least
-    as many tokens as their sketches in bits.
+    as many tokens as their sketches in bits.  Texts that share a passage meet under many keys, so each row
+    knows its last few keys, in one order for all; a pair that has one of them in common was met there.
     """
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("here"))
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("here", "component")).alias("main"), F.sum("here").alias("all"), F.max("here").alias("inside"))
     largest = steps.save("largest", largest.select("key", "main", F.ceil(F.col("all") / BLOCK).alias("blocks"),
                                                    F.ceil((F.col("all") - F.col("inside")) / BLOCK).alias("outer_blocks")))
-    rows = placed.select("key", "node", "component").join(largest, "key").join(_sketches(held), "node")
+    before = F.collect_list("key").over(Window.partitionBy("node").orderBy("key").rowsBetween(-EARLIER, -1))
+    rows = placed.select("key", "node", "component").join(largest, "key").join(_sketches(held), "node").withColumn("before", before)
     rows = steps.save("outside", rows)
-    kept = "key", "node", "n", "own", "component", "main", "sketch"
+    kept = "key", "node", "n", "own", "component", "main", "sketch", "before"
 
     def dealt(rows: DataFrame, own: str, other: str, outer: bool) -> DataFrame:
         """Each row in a block of its own side, repeated for the blocks of the other side."""
@@ -232,12 +235,21 @@ def _sketches(held: DataFrame) -> DataFrame:
     return held.mapInArrow(compute, "node bigint, n bigint, own bigint, sketch binary")
 
 
+def _earlier(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists as rows of ``EARLIER`` numbers, and which of these are there."""
+    known = np.arange(EARLIER) < lists.value_lengths().to_numpy()[:, None]
+    keys = np.zeros(known.shape, np.int64)
+    keys[known] = lists.flatten().to_numpy()
+    return keys, known
+
+
 def _near(table: pa.Table, starts: np.ndarray, percent: int):
     """The pairs of each group but the last start's whose sketches and sizes allow the similarity."""
     if len(starts) < 2:
         return
     node, n, own, component, main, outer = (table.column(c).to_numpy() for c in ("node", "n", "own", "component", "main", "outer"))
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(table), -1)
+    before, known = _earlier(table.column("before").combine_chunks())
     pairs = [np.zeros((2, 0), np.int64)]
     for a, b in zip(starts[:-1], starts[1:]):
         ours, theirs = a + np.flatnonzero(outer[a:b]), a + np.flatnonzero(~outer[a:b])
@@ -251,6 +263,11 @@ def _near(table: pa.Table, starts: np.ndarray, percent: int):
             for bits in (slice(0, 4), slice(None)):  # a few of the bits settle most pairs
                 near = np.bitwise_count(sketch[part[x, 0], bits] ^ sketch[theirs[y], bits]).sum(1, dtype=np.int64) <= most[x, y]
                 x, y = x[near], y[near]
+            met = np.zeros(len(x), bool)
+            for back in range(EARLIER):
+                same = (before[theirs[y]] == before[part[x, 0], back][:, None]) & known[theirs[y]]
+                met |= same.any(1) & known[part[x, 0], back]
+            x, y = x[~met], y[~met]
             pairs.append(np.stack([node[part[x, 0]], node[theirs[y]]]))
     found = np.unique(np.concatenate(pairs, 1), axis=1)
     yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["node", "other"])
