@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import catalog as C
 from storelens.plans import reviews as R
+from storelens.plans.search import search_reviews, write_review_index
 from storelens.sources.collections import PRODUCT_SCHEMA, REVIEW_SCHEMA
 from storelens.sources.tables import read_table
 
@@ -25,6 +26,14 @@ def review_stats(spark, data_dir):
     return R.review_stats(reviews(spark, data_dir))
 
 
+def review_search(spark, data_dir):
+    """The ten best reviews for each of three keyword questions, answered from a freshly written word index."""
+    from storelens.session import new_work_dir
+    index = new_work_dir(spark, "review-index")
+    write_review_index(reviews(spark, data_dir), index)
+    return search_reviews(spark, index)
+
+
 def rating_histogram(spark, data_dir):
     """Reviews per asin at each star rating, plus the rest (null or other values)."""
     return R.rating_histogram(reviews(spark, data_dir))

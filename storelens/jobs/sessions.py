@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.plans import logs as LP
 from storelens.plans import sessions as S
 from storelens.plans.credit import category_purchase_credit as category_credit
+from storelens.plans.purchase_paths import purchase_paths as shared_paths
 from storelens.plans.restated import publish_item_figures, read_item_figures
 from storelens.sinks.files import write_table
 from storelens.sources.tables import read_table
@@ -219,6 +220,17 @@ def category_purchase_credit(spark, data_dir):
     return category_credit(clicks(spark, data_dir), buys(spark, data_dir))
 
 
+def purchase_paths(spark, data_dir):
+    """Click sequences that buying sessions share, and how often each ends in a purchase."""
+    return shared_paths(clicks(spark, data_dir), buys(spark, data_dir))
+
+
+def item_demand_forecast(spark, data_dir):
+    """How often each item will be bought over two weeks, from what was clicked and bought before."""
+    from storelens.plans.demand import item_demand_forecast as forecast
+    return forecast(clicks(spark, data_dir), buys(spark, data_dir))
+
+
 def restated_item_figures(spark, data_dir):
     """Every version of each item's daily clicks, purchases and success rate, published into a fresh table."""
     from storelens.session import new_work_dir

@@ -13,6 +13,7 @@ from storelens.plans import restated as RF
 from storelens.plans import reviews as R
 from storelens.plans import sessions as S
 from storelens.plans import tweets as T
+from storelens.plans.search import REVIEW_SEARCH_SQL
 
 CASES = [
     (clickstream.click_counts, CS.CLICK_COUNTS_SQL),
@@ -50,6 +51,7 @@ CASES = [
     (reviews.reviewer_category_affinity, R.REVIEWER_CATEGORY_AFFINITY_SQL),
     (reviews.reviewer_retention, R.REVIEWER_RETENTION_SQL),
     (reviews.product_keywords, R.PRODUCT_KEYWORDS_SQL),
+    (reviews.review_search, REVIEW_SEARCH_SQL),
     (reviews.review_stats, R.REVIEW_STATS_SQL),
     (reviews.rating_histogram, R.RATING_HISTOGRAM_SQL),
     (reviews.top_rated_per_category, R.TOP_RATED_PER_CATEGORY_SQL),
