@@ -1,4 +1,4 @@
-"""Counting operators.  ``groupBy().count()`` plans a partial aggregate in every map task
+"""Adding up saved counts.  ``groupBy().agg(sum)`` plans a partial aggregate in every map task
 (the combiner) and a final one after the shuffle, so a hot key costs one row per task."""
 
 from __future__ import annotations
@@ -7,20 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_by_key(df: DataFrame, key: str, name: str = "n") -> DataFrame:
-    """Number of rows per key, as a 64-bit count."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
 def merge_counts(previous: DataFrame, new: DataFrame, key: str = "word", value: str = "n") -> DataFrame:
     """Add a batch of counts to saved totals; keys repeated on either side are summed."""
     both = previous.select(key, F.col(value).cast("bigint").alias(value)).unionByName(
         new.select(key, F.col(value).cast("bigint").alias(value)))
     return both.groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
-
-
-def explode_count(df: DataFrame, array_col: str, by: tuple[str, ...] = (), item: str = "word",
-                  name: str = "n") -> DataFrame:
-    """Occurrences of each array element (per ``by`` group): explode, then a partial aggregate."""
-    exploded = df.select(*by, F.explode(array_col).alias(item))
-    return exploded.groupBy(*by, item).agg(F.count(F.lit(1)).alias(name))

@@ -1,8 +1,7 @@
 """File sinks.
 
-Aggregation runs in parallel; output is narrowed to one writer task only where the format
-demands a single ordered file (``orderBy`` sorts in parallel, ``coalesce(1)`` then concatenates
-the sorted ranges in order without another shuffle).
+Aggregation runs in parallel; output is narrowed to one writer task only where the format demands a
+single ordered file, and is sorted there.
 """
 
 from __future__ import annotations
