@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from storelens.jobs import sessions
-from storelens.plans.learning import item_recommendations, review_topics
+from storelens.plans.learning import best_following, item_recommendations, review_topics
 
 
 def test_recommendations_are_new_items_from_the_shoppers_own_group(spark):
@@ -48,3 +48,25 @@ def test_item_ranks_solve_the_surfers_equation(spark, sf001):
     walk = np.where(out > 0, walk / np.maximum(out, 1), 1 / len(place))
     ranks = np.linalg.solve(np.eye(len(place)) - 0.85 * walk.T, np.full(len(place), 0.15 / len(place)))
     assert got == pytest.approx({item: ranks[k] for item, k in place.items()}, rel=1e-4)
+
+
+def test_best_following_items_in_small_blocks_equal_scoring_every_pair(spark):
+    rng = random.Random(5)
+    factors = {i: [float(rng.randint(-2, 2)) for _ in range(3)] for i in "abcdefghijkl"}  # small integers, so that scores tie
+    after = {"a": "bcdefghijkl", "b": "ac", "c": "k"}
+    shoppers = {s: ([float(rng.randint(-2, 2)) for _ in range(3)], rng.sample("abcdef", 3)) for s in range(40)}
+    asked = spark.createDataFrame([(i, (s, f, seen)) for s, (f, seen) in shoppers.items() for i in seen],
+                                  "item_id string, shopper struct<session_id: long, features: array<float>, seen: array<string>>")
+    following = spark.createDataFrame([(i, (j, factors[j])) for i, items in after.items() for j in items],
+                                      "item_id string, next struct<to_item: string, features: array<float>>")
+    got = Counter()
+    for r in best_following(asked, following, k=20, block=4).collect():
+        got.update((r.session_id, i, s) for i, s in zip(r.item_id, r.score))
+    want = Counter((s, j, sum(x * y for x, y in zip(f, factors[j])))
+                   for s, (f, seen) in shoppers.items() for i in seen for j in after.get(i, "") if j not in seen)
+    assert got == want
+    first = {}
+    for r in best_following(asked.where("item_id = 'a'"), following, k=1, block=100).collect():
+        first[r.session_id] = r.item_id[0]
+    assert first == {s: min((j for j in after["a"] if j not in seen), key=lambda j: (-sum(x * y for x, y in zip(f, factors[j])), j))
+                     for s, (f, seen) in shoppers.items() if "a" in seen}
