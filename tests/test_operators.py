@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storelens.operators.graph import connected_components, page_rank
 from storelens.operators.pairs import pairs_within_groups
 from storelens.operators.sequence import with_next
+from storelens.operators.similarity import minhash_signatures
 
 
 def test_pairs_within_groups_hot_group(spark):
@@ -106,3 +107,16 @@ def test_models_still_score_after_iterative_operators(spark):
     train = spark.createDataFrame([(Vectors.dense([0.0]), 0.0), (Vectors.dense([1.0]), 1.0)] * 5, ["features", "label"])
     model = LogisticRegression(maxIter=5).fit(train)
     assert model.transform(train).count() == 10
+
+
+def test_sketches_differ_by_no_more_bits_than_the_sets_do_by_words(spark):
+    rng = random.Random(3)
+    sets = {k: set(rng.sample(range(60), rng.randint(5, 40))) for k in range(30)}
+    rows = [(k, [f"w{x}" for x in words]) for k, words in sets.items()] + [(99, ["a", "b"]), (99, ["c"])]
+    got = {r.id: r for r in minhash_signatures(spark.createDataFrame(rows, "id long, words array<string>"), "id", "words", 2).collect()}
+    assert all(got[k]._size == len(words) for k, words in sets.items()) and got[99]._size > 1 << 30
+
+    def apart(a, b):
+        return sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in ((a._bits0, b._bits0), (a._bits1, b._bits1)))
+    found = [(apart(got[a], got[b]), len(sets[a] ^ sets[b])) for a, b in itertools.combinations(sets, 2)]
+    assert all(bits <= words for bits, words in found) and sum(bits for bits, _ in found) > sum(words for _, words in found) / 2
