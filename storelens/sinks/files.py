@@ -92,7 +92,7 @@ def write_text_objects(df: DataFrame, root: str, key: str = "key", text: str = "
                 raise ValueError(f"object key outside the store: {name!r}")
             path = base + "/" + name
             fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-            with fs.open_output_stream(path) as out:
+            with fs.open_output_stream(path, compression=None) as out:  # also if the name ends in .gz
                 out.write((row[text] or "").encode("utf-8"))
 
     df.select(key, text).foreachPartition(write_partition)

@@ -12,20 +12,16 @@ from pyspark.sql import types as T
 from storelens.operators.materialize import StepTables
 from storelens.sources.paths import open_store
 
+FILES_PER_TASK = 20_000
+BYTES_PER_TASK = 128 << 20
+BATCH_BYTES = 16 << 20
+
 WORD_TABLE_SCHEMA = T.StructType([
     T.StructField("word", T.StringType(), True),
     T.StructField("n", T.LongType(), True),
 ])
 
 
-def object_key(file_path, root: str) -> F.Column:
-    """Object key of a file: its path below ``root``, percent-decoding undone ('+' kept)."""
-    root = root.rstrip("/") + "/"
-    path = F.regexp_replace(F.url_decode(F.regexp_replace(file_path, r"\+", "%2B")), r"^file:", "")
-    bare_root = root.split(":", 1)[1] if root.startswith("file:") else root
-    return F.when(path.startswith(bare_root), F.substring(path, len(bare_root) + 1, 1 << 30)).otherwise(path)
-
-
 def list_objects(spark: SparkSession, path: str) -> DataFrame:
     """``key, event_time, size`` of every file below ``path``, except hidden ones.
 
@@ -59,13 +55,31 @@ def list_objects(spark: SparkSession, path: str) -> DataFrame:
 
 def read_text_objects(spark: SparkSession, path: str) -> DataFrame:
     """One row per file below ``path``: ``key`` (relative path), ``event_time`` (modification
-    time) and its whole UTF-8 ``text``, '' for a file without a byte."""
-    df = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    filled = df.select(object_key(F.col("_metadata.file_path"), path).alias("key"),
-                       F.col("_metadata.file_modification_time").alias("event_time"), F.col("value").alias("text"))
-    # Spark's file sources pass over empty files
-    empty = list_objects(spark, path).where("size = 0").select("key", "event_time", F.lit("").alias("text"))
-    return filled.unionByName(empty)
+    time) and its whole UTF-8 ``text``, '' for a file without a byte.
+
+    Tasks list the folders and open the files, so a store may hold more files than one process can list.
+    """
+    def texts(batches):
+        import pyarrow as pa
+        fs, base = open_store(path)
+        for batch in batches:
+            start, held, size = 0, [], 0
+            for at, key in enumerate(batch.column("key").to_pylist(), 1):
+                with fs.open_input_stream(f"{base}/{key}", compression=None) as stream:
+                    held.append(stream.read())
+                size += len(held[-1])
+                if size > BATCH_BYTES or at == batch.num_rows:
+                    part = batch.slice(start, at - start)
+                    yield pa.RecordBatch.from_arrays([part.column("key"), part.column("event_time"), pa.array(held, pa.binary())],
+                                                     ["key", "event_time", "text"])
+                    start, held, size = at, [], 0
+
+    listed = list_objects(spark, path)
+    files, size = listed.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, files // FILES_PER_TASK, size // BYTES_PER_TASK)
+    # bytes until here, since Arrow strings must be valid UTF-8 and files need not be
+    return (listed.select("key", "event_time").repartition(tasks, "key")
+            .mapInArrow(texts, "key string, event_time timestamp, text binary").withColumn("text", F.col("text").cast("string")))
 
 
 def read_word_table(spark: SparkSession, path: str) -> DataFrame:

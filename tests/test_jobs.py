@@ -147,6 +147,15 @@ def test_clean_tweets_store_keeps_newest(spark, tmp_path):
     assert got == {"k": "newer text ", "j": "b c "}
 
 
+def test_reading_text_objects_lists_no_single_file_in_the_plan(spark, tmp_path):
+    from storelens.sources.objects import read_text_objects
+    for k in range(300):
+        (tmp_path / f"{k}.txt").write_bytes(b"" if k % 50 == 0 else b"text %d" % k)
+    objects = read_text_objects(spark, str(tmp_path))
+    assert len(objects.inputFiles()) < 100
+    assert {r["key"]: r["text"] for r in objects.collect()} == {f"{k}.txt": f"text {k}" if k % 50 else "" for k in range(300)}
+
+
 def test_write_text_objects_exact_names(spark, tmp_path):
     from storelens.sinks.files import write_text_objects
     from storelens.sources.objects import read_text_objects
