@@ -79,7 +79,7 @@ class _Reader(DataSourceStreamReader):
         rows, size = [], 0
         for f in _entries(fs, folder)[0]:
             if share.begin <= f.mtime.timestamp() < share.end and zlib.crc32(f.base_name.encode()) % share.parts == share.part:
-                with fs.open_input_stream(f.path) as stream:
+                with fs.open_input_stream(f.path, compression=None) as stream:
                     text = stream.read().decode("utf-8", "replace")
                 rows.append((f.path[len(base) + 1:], f.mtime, text))
                 size += len(text)

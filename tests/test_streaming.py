@@ -133,6 +133,17 @@ def test_raw_text_object_stream(spark, tmp_path):
                    "t 4.txt": "spark spark works ", "a+b.txt": ""}
 
 
+def test_arriving_objects_named_like_compressed_files_are_read_back_as_text(spark, tmp_path):
+    from storelens.jobs.streams import run_clean_arriving_objects
+    from storelens.sources.objects import read_text_objects
+    raw, cleaned = tmp_path / "raw", tmp_path / "cleaned"
+    raw.mkdir()
+    (raw / "notes.gz").write_text("Plain Words")
+    time.sleep(1.1)
+    run_clean_arriving_objects(spark, str(raw), str(cleaned), str(tmp_path / "checkpoint"), settle_seconds=0)
+    assert [(r["key"], r["text"]) for r in read_text_objects(spark, str(cleaned)).collect()] == [("notes.gz", "plain words ")]
+
+
 def test_arriving_objects_are_cleaned_under_their_names_across_a_restart(spark, tmp_path):
     src, out, ck = tmp_path / "in", tmp_path / "out", str(tmp_path / "ck")
 
