@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from storelens.operators.skew import tasks_for
 from storelens.plans import sessions
+from storelens.plans.learning import session_features
 
 START = datetime(2014, 4, 1, 16, 50)
 
@@ -31,3 +32,13 @@ def test_abandoned_sessions_are_dealt_out_by_rows(spark, monkeypatch):
     found = sessions.abandoned_session_value(clicks, buys)
     assert found.rdd.getNumPartitions() == 13
     assert sorted(map(tuple, found.collect())) == [(1, START + timedelta(minutes=60), 2, 2, 65), (3, START + timedelta(minutes=20), 2, 1, 50)]
+
+
+def test_session_features_are_dealt_out_by_rows(spark):
+    clicks = clicked(spark, [(1, 0, "7", "S"), (1, 5, "7", "S"), (1, 20, "8", "S"), (1, 30, "9", "4"), (1, 40, "9", None), (2, 0, "7", None)])
+    found = session_features(clicks, 13)
+    assert found.rdd.getNumPartitions() == 13
+    one, two = sorted(found.collect())
+    assert (one.clicks, one.distinct_items, one.special_clicks, one.categories, one.max_item_clicks) == (5, 3, 3, 2, 2)
+    assert (one.duration_s, one.evening_share, one.mean_hour, one.first_hour, one.last_hour) == (2400, 0.6, 16.6, 16, 17)
+    assert (two.clicks, two.categories, two.duration_s, two.evening_share) == (1, 0, 0, 0)
