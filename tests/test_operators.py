@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import time
 
 import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storelens.operators.graph import connected_components, page_rank
+from storelens.operators.materialize import FREE_SHUFFLES, materialize
 from storelens.operators.pairs import pairs_within_groups
 from storelens.operators.sequence import with_next
 from storelens.operators.similarity import minhash_signatures
@@ -120,3 +122,18 @@ def test_sketches_differ_by_no_more_bits_than_the_sets_do_by_words(spark):
         return sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in ((a._bits0, b._bits0), (a._bits1, b._bits1)))
     found = [(apart(got[a], got[b]), len(sets[a] ^ sets[b])) for a, b in itertools.combinations(sets, 2)]
     assert all(bits <= words for bits, words in found) and sum(bits for bits, _ in found) > sum(words for _, words in found) / 2
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for block in disk.getAllBlocks().mkString(",").split(",") if (name := str(block)).startswith("shuffle_")}
+
+    before, own = shuffled(), {key: spark.conf.get(key, None) for key in FREE_SHUFFLES}
+    table = materialize(spark.range(50_000).groupBy(F.xxhash64("id").alias("h")).count())
+    end = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < end:  # files are removed in the background
+        time.sleep(0.1)
+    assert not shuffled() - before and table.count() == 50_000
+    assert {key: spark.conf.get(key, None) for key in FREE_SHUFFLES} == own
