@@ -37,6 +37,21 @@ def test_topics_tell_planted_vocabularies_apart(spark):
     assert main[0][0] != main[1][0] and min(n for _, n in main) >= 38
 
 
+def test_topics_of_reviews_in_one_file_are_learned_in_equal_tasks_on_all_cores(spark, monkeypatch):
+    from pyspark.ml.clustering import LDA
+    fit, sizes = LDA.fit, []
+
+    def counted(lda, rows):
+        sizes.extend(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+        return fit(lda, rows)
+
+    monkeypatch.setattr(LDA, "fit", counted)
+    reviews = spark.range(400).selectExpr("string(id) oid", "concat('coffee flavor word', char(97 + id % 20)) review_text").coalesce(1)
+    assert review_topics(reviews, k=2, max_iter=1).count() == 400
+    cores = spark.sparkContext.defaultParallelism
+    assert sizes == [400 // cores] * cores
+
+
 def test_item_ranks_solve_the_surfers_equation(spark, sf001):
     got = {r[0]: r[1] for r in sessions.item_rank(spark, sf001).collect()}
     moves = sessions.next_item_transitions(spark, sf001).collect()
