@@ -20,14 +20,15 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from storelens.sources.paths import open_store
 
 OBJECTS_PER_TASK = 1000
+LISTED_PER_TASK = 10_000
 BATCH_BYTES = 16 << 20
 
 
 @dataclass
 class Share(InputPartition):
-    """One of ``parts`` shares of a folder's objects written from ``begin`` to before ``end``, in seconds."""
+    """One of ``parts`` shares of some folders' objects written from ``begin`` to before ``end``, in seconds."""
 
-    folder: str
+    folders: list[str]
     part: int
     parts: int
     begin: int
@@ -60,32 +61,43 @@ class _Reader(DataSourceStreamReader):
         return {"before": int(time.time() - self._settle)}
 
     def partitions(self, start: dict, end: dict) -> list[Share]:
+        """Folders with few new objects share a task; one with many is dealt out to several."""
         fs, base = open_store(self._root)
-        shares, folders = [], [base]
+        span, most = (start["before"], end["before"]), (LISTED_PER_TASK, OBJECTS_PER_TASK, BATCH_BYTES)
+        shares, together, load, folders = [], [], (0, 0, 0), [base]
         while folders:
             folder = folders.pop()
             files, below = _entries(fs, folder)
             folders += below
-            fresh = sum(start["before"] <= f.mtime.timestamp() < end["before"] for f in files)
-            parts = -(-fresh // OBJECTS_PER_TASK)
-            shares += [Share(folder[len(base) + 1:], part, parts, start["before"], end["before"]) for part in range(parts)]
-        return shares
+            fresh = [f.size for f in files if span[0] <= f.mtime.timestamp() < span[1]]
+            name, own = folder[len(base) + 1:], (len(files), len(fresh), sum(fresh))
+            if len(fresh) > OBJECTS_PER_TASK:
+                parts = -(-len(fresh) // OBJECTS_PER_TASK)
+                shares += [Share([name], part, parts, *span) for part in range(parts)]
+            elif fresh:
+                total = tuple(map(sum, zip(load, own)))
+                if together and any(n > limit for n, limit in zip(total, most)):
+                    shares.append(Share(together, 0, 1, *span))
+                    together, total = [], own
+                together.append(name)
+                load = total
+        return shares + [Share(together, 0, 1, *span)] * bool(together)
 
     def read(self, share: Share) -> Iterator:
         import pyarrow as pa
 
         fs, base = open_store(self._root)
-        folder = f"{base}/{share.folder}".rstrip("/")
         rows, size = [], 0
-        for f in _entries(fs, folder)[0]:
-            if share.begin <= f.mtime.timestamp() < share.end and zlib.crc32(f.base_name.encode()) % share.parts == share.part:
-                with fs.open_input_stream(f.path, compression=None) as stream:
-                    text = stream.read().decode("utf-8", "replace")
-                rows.append((f.path[len(base) + 1:], f.mtime, text))
-                size += len(text)
-            if size > BATCH_BYTES:
-                yield _batch(pa, rows)
-                rows, size = [], 0
+        for folder in share.folders:
+            for f in _entries(fs, f"{base}/{folder}".rstrip("/"))[0]:
+                if share.begin <= f.mtime.timestamp() < share.end and zlib.crc32(f.base_name.encode()) % share.parts == share.part:
+                    with fs.open_input_stream(f.path, compression=None) as stream:
+                        text = stream.read().decode("utf-8", "replace")
+                    rows.append((f.path[len(base) + 1:], f.mtime, text))
+                    size += len(text)
+                if size > BATCH_BYTES:
+                    yield _batch(pa, rows)
+                    rows, size = [], 0
         if rows:
             yield _batch(pa, rows)
 

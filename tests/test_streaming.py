@@ -19,6 +19,7 @@ from storelens.sources.objects import read_word_table
 from storelens.sources.logs import read_key_values
 from storelens.streaming import jobs as SJ
 from storelens.streaming.idle import idle_sessions_stream, read_idle_sessions
+from storelens.streaming import objects
 from storelens.streaming.objects import stream_objects
 from storelens.streaming.sources import stream_table
 from storelens.streaming.stores import latest_snapshot_path, read_latest
@@ -144,6 +145,42 @@ def test_arriving_objects_named_like_compressed_files_are_read_back_as_text(spar
     assert [(r["key"], r["text"]) for r in read_text_objects(spark, str(cleaned)).collect()] == [("notes.gz", "plain words ")]
 
 
+def _shares(root, begin=10):
+    """The keys and texts of each task that reads what was written below ``root`` since ``begin``."""
+    reader = objects.ArrivingObjects({"path": str(root), "settle_seconds": "0"}).streamReader(None)
+    shares = reader.partitions({"before": begin}, {"before": int(time.time()) + 2})
+    return [[row for batch in reader.read(share) for row in zip(batch["key"].to_pylist(), batch["text"].to_pylist())] for share in shares]
+
+
+def _put(root, texts, at=None):
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text, encoding="utf-8")
+        if at is not None:
+            os.utime(root / name, (at, at))
+
+
+def test_small_folders_of_arriving_objects_share_a_task(tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "OBJECTS_PER_TASK", 20)
+    assert _shares(tmp_path) == []
+    texts = {f"day-{k}/{i}.txt": "x" for k in range(12) for i in range(5)} | {"day-1/empty.txt": "", "top.txt": "z"}
+    many = {f"many/{i}.txt": "y" for i in range(45)}
+    _put(tmp_path, texts | many)
+    tasks = _shares(tmp_path)
+    assert len(tasks) <= 8  # three of them for the large folder
+    assert sorted(row for task in tasks for row in task) == sorted((texts | many).items())
+
+
+def test_tasks_of_arriving_objects_are_bounded_by_bytes_and_by_what_they_list(tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "BATCH_BYTES", 1000)
+    monkeypatch.setattr(objects, "LISTED_PER_TASK", 60)
+    _put(tmp_path / "long", {f"{k}/a.txt": "x" * 600 for k in range(3)})
+    assert [len(task) for task in _shares(tmp_path / "long")] == [1, 1, 1]
+    _put(tmp_path / "old", {f"{k}/{i}.txt": "x" for k in range(3) for i in range(50)}, at=5)
+    _put(tmp_path / "old", {f"{k}/new.txt": "x" for k in range(3)})
+    assert [len(task) for task in _shares(tmp_path / "old")] == [1, 1, 1]
+
+
 def test_arriving_objects_are_cleaned_under_their_names_across_a_restart(spark, tmp_path):
     src, out, ck = tmp_path / "in", tmp_path / "out", str(tmp_path / "ck")
 
