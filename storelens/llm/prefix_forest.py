Nearest neighbours (embedding_neighbours): score fewer candidates in full

Symptom: The search spent most of its time scoring candidates, which are about two thirds of a block for every query.
Evidence: One task type took 22 of the task seconds, nearly all in Python; in a profile, copying and multiplying the candidates in double precision took four fifths of a block's search time.
Fix: The forest's candidates are first scored in single precision. Those within its rounding error of the best k are then scored exactly as before, so ranks, scores and ties stay the same.
Effect: at 0.6 GB of input CPU 181 -> 140 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7148 -> 2863 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 343 -> 127 s, peak JVM execution memory of a task 275 -> 275 MB; with hot keys, at 0.6 GB of input CPU 118 -> 128 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -102,11 +102,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = TR
         if len(ours) and len(theirs):
             data, wanted = (np.stack(t.column("vector").to_numpy()) for t in (ours, theirs))
             ids, query_ids = (t.column("id").to_numpy() for t in (ours, theirs))
-            forest = PrefixForest(data, trees)
+            forest, largest = PrefixForest(data, trees), np.abs(data).max()
+            rough = (data / largest).astype(np.float32)
             # a row matches once in each tree at most, so this is k other rows at least, if there are as many
             least = max(int(matches * len(data)), trees * (k + 1))
             for query, own, near in zip(wanted, query_ids, forest.candidates(wanted, least)):
                 near = near[ids[near] != own]
+                near = near[_leading(rough[near], query, k, largest)]
                 scores = (data[near] * query).sum(1)
                 best = np.lexsort((ids[near], -scores))[:k] if len(near) <= k else _top(scores, ids[near], k)
                 found[0].append(np.full(len(best), own))
@@ -121,6 +123,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = TR
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
+def _leading(rough: np.ndarray, query: np.ndarray, k: int, largest: float) -> np.ndarray:
+    """The places of all vectors that can be among the ``k`` with the largest inner product.
+
+    ``rough`` has the vectors divided by ``largest``, their greatest absolute number, in single
+    precision.  Whatever lies within its rounding error of the ``k``-th largest stays, to be scored exactly.
+    """
+    with np.errstate(over="ignore", under="ignore"):
+        reach = largest * np.abs(query).sum()
+    if len(rough) <= k or not 1e-280 < reach < np.inf:  # where exact scores overflow or vanish, all stay
+        return np.arange(len(rough))
+    query = query / np.abs(query).max()
+    scores = rough @ query.astype(np.float32)
+    error = 4 * len(query) * np.finfo(np.float32).eps * np.abs(query).sum()
+    return np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k] - error)
+
+
 def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """The places of the ``k`` largest scores in order, ties by smaller id."""
     least = np.partition(scores, len(scores) - k)[len(scores) - k]

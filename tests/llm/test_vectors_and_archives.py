@@ -34,6 +34,24 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert prefix_forest.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_few_vectors_are_scored_exactly_and_none_of_the_nearest_is_lost():
+    rng = np.random.default_rng(0)
+    data = np.concatenate([rng.standard_normal((3000, 64)), np.repeat(rng.standard_normal((1, 64)), 500, 0)])
+
+    def left(vectors, query):
+        largest = np.abs(vectors).max()
+        return set(prefix_forest._leading((vectors / largest).astype(np.float32), query, 20, largest))
+
+    for query in (data[5], data[-1], data[5] * 1e-30):
+        scores = (data * query).sum(1)
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-20])) <= left(data, query)  # all 500 equal ones, if they are the nearest
+        assert len(left(data, query)) <= 530
+    assert len(left(data, data[5])) <= 30
+    for scale in (1e200, 1e-200):  # inner products are infinite or 0, so ids decide
+        assert len(left(data * scale, data[5] * scale)) == len(data)
+    assert left(data[:3], data[0]) == {0, 1, 2}
+
+
 def test_archives_of_both_versions_convert_with_revisits(spark, tmp_path):
     # made-up pages: two equal large payloads, two equal small ones, line breaks and a header line inside a payload
     pages = {5: b"same " * 40, 3: b"same " * 40, 8: b"tiny", 9: b"tiny", 1: b"\nhttp://x 1 2 text/html 3\r\n\r\nWARC/1.1\r\n\xff", 2: b""}
