@@ -33,6 +33,14 @@ def test_pairs_within_groups_hot_group(spark):
     assert got == exp
 
 
+def test_pairs_shuffle_the_members_of_groups_once(spark):
+    rows = [("a", "x"), ("a", "y"), ("a", "y"), ("b", "x"), ("b", None), (None, "x"), (None, "y"), ("c", "z"), ("c", "x"), ("c", "")]
+    pairs = pairs_within_groups(spark.createDataFrame(rows, "g string, item string"), "g", "item", block=2)
+    assert sorted(map(tuple, pairs.collect())) == [("a", "x", "y"), ("c", "", "x"), ("c", "", "z"), ("c", "x", "z")]
+    final = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("- Exchange hashpartitioning(") == 1 and "ReusedExchange [g#" in final and "SortMergeJoin [g#" in final
+
+
 def test_with_next_matches_window_lead(spark):
     rnd = random.Random(2)
     base = dt.datetime(2014, 4, 1)
