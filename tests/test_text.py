@@ -33,3 +33,15 @@ def test_null_text_gives_no_words(spark):
     df = spark.createDataFrame([(None,)], "t string")
     row = df.select(X.clean_words("t").alias("w"), X.clean_text(F.col("t")).alias("c")).first()
     assert row["w"] == [] and row["c"] == ""
+
+
+def test_texts_are_cleaned_once(spark):
+    df = spark.createDataFrame([("The Works, again: works!",), ("",), ("the 12",), (None,)], "t string")
+    cleaned = df.select(X.clean_text(F.col("t")).alias("c"))
+    assert [r[0] for r in cleaned.collect()] == ["works works ", "", "", ""]
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
+def test_joined_words_end_with_a_space_each(spark):
+    df = spark.createDataFrame([(["a", "b"],), ([],), (None,)], "w array<string>")
+    assert [r[0] for r in df.select(X.join_words("w")).collect()] == ["a b ", "", ""]
